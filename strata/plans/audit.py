@@ -165,6 +165,40 @@ def failures(audit: DataFrame) -> DataFrame:
                       F.coalesce(F.col("run_end") - F.col("f_pos") + 1, F.lit(0)).cast("bigint").alias("n_frames"))
 
 
+def failure_events(audit: DataFrame) -> DataFrame:
+    """Turn audit rows back into events: the inverse of ``expand_events``.
+
+    Each recorded failure (banner, exception line, frames) becomes one event
+    with ``exception`` and ``frames`` set, placed at the banner's position; all
+    other rows become plain events. Columns: event_no (the row's seq), job_name,
+    root_job, level, msg, exception, frames, logged_at.
+    """
+    cols = ["seq", "job_name", "root_job", "msg", "level", "logged_at"]
+    pos = dense_positions(audit.select(*cols), ["job_name", "seq"])
+    fails = failures(audit)
+    banners = pos.join(fails.select(F.col("banner_seq").alias("seq"), "exception", "n_frames"), "seq")
+    # Rows that belong to a failure after its banner: the exception line and its frames.
+    members = banners.where(F.col("exception").isNotNull()).select(
+        F.col("seq").alias("banner_seq"), "job_name",
+        F.explode(F.sequence(F.col("pos") + 1, F.col("pos") + 1 + F.col("n_frames"))).alias("pos"))
+    member_rows = members.join(pos.select("job_name", "pos", "msg"), ["job_name", "pos"])
+    frames = (member_rows.join(banners.select(F.col("seq").alias("banner_seq"), F.col("pos").alias("b_pos")),
+                               "banner_seq")
+              .where(F.col("pos") >= F.col("b_pos") + 2)
+              .groupBy("banner_seq")
+              .agg(F.sort_array(F.collect_list(F.struct("pos", "msg"))).getField("msg").alias("frames")))
+    plain = pos.join(members.select("job_name", "pos"), ["job_name", "pos"], "left_anti") \
+        .join(banners.select("seq"), "seq", "left_anti")
+    plain_events = plain.select(F.col("seq").alias("event_no"), "job_name", "root_job", "level", "msg",
+                                F.lit(None).cast("string").alias("exception"),
+                                F.lit(None).cast("array<string>").alias("frames"), "logged_at")
+    fail_events = banners.join(frames, F.col("banner_seq") == F.col("seq"), "left").select(
+        F.col("seq").alias("event_no"), "job_name", "root_job", "level", "msg", "exception",
+        F.when(F.col("exception").isNotNull(), F.coalesce("frames", F.array().cast("array<string>")))
+        .alias("frames"), "logged_at")
+    return plain_events.unionByName(fail_events)
+
+
 def _ordered_lines(audit: DataFrame, by: str) -> DataFrame:
     rows = audit.where(F.col(by).isNotNull()).select(by, "seq", "msg")
     return rows

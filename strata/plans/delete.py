@@ -38,7 +38,7 @@ from strata.operators.ordering import preview_text
 from strata.operators.partitions import distinct_tuples, present_tuples, q, renamed, match_on, select_tuples
 from strata.plans.audit import AuditLog
 from strata.runs import Run, path_exists, read_text_file, write_text_file
-from strata.sources.tables import drop_partitions, overwrite_partitions, partition_columns
+from strata.sources.tables import drop_partitions, overwrite_partitions, partition_columns, rebalanced
 
 
 def _noop(step: str) -> None:
@@ -54,13 +54,16 @@ def delete_by_keys(spark: SparkSession, table: str, key_sets: DataFrame, keys: l
                    partitions: list[str] | None = None, batch_col: str = "batch_id", run: Run | None = None,
                    audit: AuditLog | None = None, job: str = "delete", root: str | None = None,
                    preview_order: list[str] | None = None,
-                   on_step: Callable[[str], None] = _noop) -> DataFrame:
+                   on_step: Callable[[str], None] = _noop,
+                   partitions_per_commit: int | None = None) -> DataFrame:
     """Run the Delete job on catalog table ``table``; returns the table read back.
 
     ``key_sets`` holds the key columns, the partition columns and ``batch_col``
     (a constant column works for a single key set). ``on_step`` is called after
-    each committed step (``staged``, ``rewritten``, ``dropped``) for progress
-    reporting.
+    each committed step (``staged``, ``rewritten:<i>`` per group of rewritten
+    partitions, ``rewritten``, ``dropped``) for progress reporting.
+    ``partitions_per_commit`` rewrites the partitions in groups of that size,
+    one overwrite each, instead of all in one.
     """
     run = run or Run(spark)
     partitions = partitions or partition_columns(spark, table)
@@ -84,8 +87,14 @@ def delete_by_keys(spark: SparkSession, table: str, key_sets: DataFrame, keys: l
             audit.write(job, "Resuming from staged survivors", root=root)
         on_step("staged")
         if manifest["touched"]:
-            if manifest["kept"]:
-                overwrite_partitions(spark, table, spark.read.parquet(stage))
+            kept = manifest["kept"]
+            size = partitions_per_commit or max(len(kept), 1)
+            staged = spark.read.schema(spark.table(table).schema).parquet(stage)
+            for i in range(0, len(kept), size):
+                group = kept[i:i + size]
+                rows = staged if len(group) == len(kept) else select_tuples(staged, group, partitions)
+                overwrite_partitions(spark, table, rows)
+                on_step(f"rewritten:{i // size}")
             on_step("rewritten")
             drop_partitions(spark, table, manifest["emptied"], partitions)
             on_step("dropped")
@@ -115,9 +124,10 @@ def _stage(spark, table, key_sets, keys, partitions, batch_col, stage, run) -> d
     kept = []
     if touched:
         survivors = surviving_rows(select_tuples(tbl, touched, partitions), matches, keys, partitions)
-        survivors.write.mode("overwrite").parquet(stage)
+        rebalanced(survivors, partitions).write.mode("overwrite").partitionBy(*partitions).parquet(stage)
         run.made(stage)
-        kept = [list(r) for r in distinct_tuples(spark.read.parquet(stage), partitions).collect()]
+        staged = spark.read.schema(tbl.schema).parquet(stage)
+        kept = [list(r) for r in distinct_tuples(staged, partitions).collect()]
     kept_set = {tuple(r) for r in kept}
     emptied = [r for r in touched if tuple(r) not in kept_set]
     return {"touched": touched, "kept": kept, "emptied": emptied, "committed": False}
