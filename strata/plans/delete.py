@@ -35,10 +35,11 @@ from pyspark.sql import functions as F
 from strata.operators.keys import (check_columns, first_removing_batch, match_columns, removal_matches,
                                    removed_rows, surviving_rows)
 from strata.operators.ordering import preview_text
-from strata.operators.partitions import distinct_tuples, present_tuples, q, renamed, match_on, select_tuples
+from strata.operators.partitions import (distinct_tuples, match_on, present_tuples, q, renamed, select_tuples,
+                                         semi_join_tuples)
 from strata.plans.audit import AuditLog
 from strata.runs import Run, path_exists, read_text_file, write_text_file
-from strata.sources.tables import drop_partitions, overwrite_partitions, partition_columns
+from strata.sources.tables import drop_partitions, overwrite_partitions, partition_columns, table_partitions
 
 
 def _noop(step: str) -> None:
@@ -118,8 +119,10 @@ def delete_by_keys(spark: SparkSession, table: str, key_sets: DataFrame, keys: l
 
 def _stage(spark, table, key_sets, keys, partitions, batch_col, stage, run) -> dict:
     tbl = spark.table(table)
-    named = _pruned(tbl, key_sets, partitions)
-    matches = removal_matches(named, key_sets, keys, partitions, batch_col)
+    # Named partitions that exist, from the catalog (no scan), then a pruned scan of them.
+    present = semi_join_tuples(table_partitions(spark, table), distinct_tuples(key_sets, partitions), partitions)
+    named = select_tuples(tbl, present.collect(), partitions)
+    matches = removal_matches(named, key_sets, keys, partitions, batch_col).persist()
     touched = [list(r) for r in distinct_tuples(matches, partitions).collect()]
     kept = []
     if touched:
@@ -128,6 +131,7 @@ def _stage(spark, table, key_sets, keys, partitions, batch_col, stage, run) -> d
         run.made(stage)
         staged = spark.read.schema(tbl.schema).parquet(stage)
         kept = [list(r) for r in distinct_tuples(staged, partitions).collect()]
+    matches.unpersist()
     kept_set = {tuple(r) for r in kept}
     emptied = [r for r in touched if tuple(r) not in kept_set]
     return {"touched": touched, "kept": kept, "emptied": emptied, "committed": False}

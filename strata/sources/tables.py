@@ -185,3 +185,25 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, named:
         overwrite_partitions(spark, table, staged)
     drop_partitions(spark, table, [tuple(r) for r in named if tuple(r) not in kept], parts)
     return spark.table(table)
+
+
+# Value Spark stores in place of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def table_partitions(spark: SparkSession, table: str) -> DataFrame:
+    """The table's partition tuples from the catalog, typed like the partition columns.
+
+    Metadata only: no data file is opened. One row per partition, so its size is
+    the table's partition count.
+    """
+    from urllib.parse import unquote
+
+    parts = partition_columns(spark, table)
+    schema = spark.table(table).schema
+    rows = []
+    for r in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        values = dict(kv.split("=", 1) for kv in r[0].split("/"))
+        rows.append(tuple(None if values[c] == NULL_PARTITION else unquote(values[c]) for c in parts))
+    raw = spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in parts))
+    return raw.select(*[F.col(q(c)).cast(schema[c].dataType).alias(c) for c in parts])

@@ -138,3 +138,19 @@ def test_reports_agree_with_the_delete(spark):
     assert seq == {1: (5, 4), 2: (1, 3)}
     left = delete_by_keys(spark, table, keys, ["user_id"], PARTS, run=run)
     assert left.count() == 3
+
+
+def test_text_partitions_keep_their_values(spark):
+    rows = [(1, "O'Neil"), (2, "a/b"), (3, "007"), (4, " Velmora "), (5, "VELMORA"), (6, "Ølby"), (7, "7"),
+            (8, "a/b"), (9, None)]
+    df = spark.createDataFrame(rows, "user_id int, city string")
+    run = Run(spark)
+    table = run.table("by_city")
+    load_frames(spark, [df], table, "city string")
+    assert sorted((r.user_id, r.city) for r in spark.table(table).collect()) == \
+        sorted(rows, key=lambda t: t[0])
+    keys = spark.createDataFrame([(1, 2, "a/b"), (1, 3, "007"), (1, 9, None), (1, 1, "O'Neil")],
+                                 "batch_id bigint, user_id int, city string")
+    out = delete_by_keys(spark, table, keys, ["user_id"], ["city"], run=run)
+    assert sorted(r.user_id for r in out.collect()) == [4, 5, 6, 7, 8]
+    assert {r.city for r in out.collect()} == {" Velmora ", "VELMORA", "Ølby", "7", "a/b"}
