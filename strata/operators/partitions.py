@@ -4,8 +4,10 @@ The tuples a key set names are collected only after intersecting them with the
 tuples that exist in the table, so the driver never holds more than the table's
 partition count. A short list becomes a literal predicate that Spark uses for
 partition pruning; a long one becomes an ``isin`` prefilter per column (still
-prunable) plus a null-safe semi join against the broadcast tuples, whose size is
-bounded by the same partition count.
+prunable, and cheap to plan) plus a null-safe semi join against the broadcast
+tuples, whose size is bounded by the same partition count. A deep literal
+OR-of-ANDs over hundreds of tuples costs seconds of planning, which is why the
+literal form is kept short.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Up to this many tuples are written into one literal OR-of-ANDs predicate.
-LITERAL_TUPLE_LIMIT = 256
+LITERAL_TUPLE_LIMIT = 16
 
 
 def q(name: str) -> str:
@@ -82,7 +84,7 @@ def select_tuples(table: DataFrame, rows, cols: list[str]) -> DataFrame:
     pre = []
     for i, (c, t) in enumerate(zip(cols, types)):
         values = sorted({r[i] for r in rows if r[i] is not None})
-        cond = F.col(q(c)).isin([F.lit(v).cast(t) for v in values])
+        cond = F.col(q(c)).isin(values)
         if any(r[i] is None for r in rows):
             cond = cond | F.col(q(c)).isNull()
         pre.append(cond)

@@ -35,10 +35,19 @@ def joint_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(frames, plan_table([f.schema for f in frames], USER_PARTITIONS))
 
 
-def joint_table(spark: SparkSession, data_dir: str, run: Run, name: str = "joint_users") -> str:
+def joint_table(spark: SparkSession, data_dir: str, run: Run, name: str = "joint_users", audit=None) -> str:
     """Load the joint table into ``run``'s database; returns its qualified name."""
     table = run.table(name)
-    load_frames(spark, joint_sources(spark, data_dir), table, USER_PARTITIONS)
+    try:
+        load_frames(spark, joint_sources(spark, data_dir), table, USER_PARTITIONS, audit=audit,
+                    job="load_joint_users")
+    except Exception as exc:
+        if audit:
+            audit.exception("load_joint_users", exc)
+        raise
+    finally:
+        if audit:
+            audit.flush()
     return table
 
 

@@ -81,6 +81,15 @@ def delete_by_user_id(spark: SparkSession, data_dir: str) -> DataFrame:
                             job="delete_users_by_age", preview_order=["user_id"])
 
 
+def delete_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key-set rows whose user_id occurs nowhere in the joint table: requests that can never
+    delete anything, often a sign of a stale or mistyped key set. Null user_ids are
+    included, since they never match either."""
+    keys = read_table(spark, data_dir, "delete_keys")
+    ids = joint_frame(spark, data_dir).select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    return K.anti_join_keys(keys, ids, ["user_id"])
+
+
 def delete_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per named partition tuple of the joint table: rows before, deleted, after, emptied."""
     return D.impact_report(joint_frame(spark, data_dir), read_table(spark, data_dir, "delete_keys"), JOINT_KEY,
@@ -204,3 +213,8 @@ SELECT * FROM t WHERE NOT EXISTS (
                   AND p.user_age IS NOT DISTINCT FROM t.user_age)
     AND EXISTS (SELECT 1 FROM delete_keys k WHERE k.batch_id = b.batch_id AND k.user_id = t.user_id))
 """
+
+DELETE_KEY_ORPHANS_SQL = f"""
+WITH t AS ({JOINT_TABLE_SQL})
+SELECT * FROM delete_keys k WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.user_id = k.user_id)
+"""

@@ -45,9 +45,14 @@ def align_null_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_joint_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the three extracts into a new ORC table partitioned by age and marital status."""
+    """Load the three extracts into a new ORC table partitioned by age and marital status.
+
+    The run's audit table records what the load did.
+    """
+    from strata.plans.audit import AuditLog
+
     run = Run(spark)
-    return spark.table(joint_table(spark, data_dir, run))
+    return spark.table(joint_table(spark, data_dir, run, audit=AuditLog(spark, run.table("job_log"))))
 
 
 def load_users_by_age(spark: SparkSession, data_dir: str, run: Run) -> str:

@@ -10,6 +10,7 @@ from tests.oracle import assert_matches
 
 CASES = [
     (deleting.key_set_check, deleting.KEY_SET_CHECK_SQL),
+    (deleting.delete_key_orphans, deleting.DELETE_KEY_ORPHANS_SQL),
     (deleting.delete_impact_report, deleting.DELETE_IMPACT_REPORT_SQL),
     (deleting.delete_dry_run, deleting.DELETE_DRY_RUN_SQL),
     (deleting.sequential_key_set_deletes, deleting.SEQUENTIAL_KEY_SET_DELETES_SQL),
