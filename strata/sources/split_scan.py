@@ -3,9 +3,10 @@
 Bounds come from one MIN/MAX query. With ``n`` splits the width is
 ``floor((hi - lo) / n)`` (at least 1); split ``i`` covers ``[lo + i*w, lo + (i+1)*w)``
 and the last split ends at ``hi`` inclusive. Rows whose key is null form one more
-split when asked, so no row is lost. Each split is an independent range read: a
-JDBC partition against a database, or a filtered scan (pushed down to the file
-reader) against a table standing in for one.
+split when asked, so no row is lost. Against a database each split is its own
+JDBC partition, a range query the database answers from its key index. A table
+Spark reads itself is scanned once, with each row's split computed from its
+key: separate range scans would read unsorted files once per split.
 """
 
 from __future__ import annotations
@@ -56,13 +57,17 @@ class TableSource:
         return r[0], r[1]
 
     def read(self, splits: list[Split], col: str, tag: str | None = None) -> DataFrame:
-        parts = []
-        for s in splits:
-            part = self.df.where(F.expr(s.predicate(q(col))))
-            if tag:
-                part = part.withColumn(tag, F.lit(s.split_no))
-            parts.append(part)
-        return reduce(DataFrame.unionAll, parts)
+        """Rows of all ``splits`` in one scan; ``tag`` names a column holding each row's split."""
+        if not splits:
+            return self.df.limit(0)
+        conds = [(F.expr(s.predicate(q(col))), s.split_no) for s in splits]
+        df = self.df.where(reduce(lambda a, b: a | b, [c for c, _ in conds]))
+        if tag:
+            split = F.when(conds[0][0], F.lit(conds[0][1]))
+            for c, n in conds[1:]:
+                split = split.when(c, F.lit(n))
+            df = df.withColumn(tag, split)
+        return df
 
     def count(self) -> int:
         return self.df.count()
