@@ -15,7 +15,6 @@ import traceback
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from strata.functions.levels import DEFAULT_LEVEL, FAILURE_LEVELS, LEVELS, level_name, level_rank
 from strata.operators.ordering import dense_positions

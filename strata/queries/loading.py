@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.operators import schema as sch
 from strata.queries.common import (JOINT_SOURCES, JOINT_TABLE_SQL, PARTITION_COLS, USER_PARTITIONS, joint_frame,
