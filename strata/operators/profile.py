@@ -80,11 +80,16 @@ def row_checksum(df: DataFrame) -> tuple[int, int]:
     return int(r[0]), int(r[1] or 0)
 
 
-def verify_same_rows(expected: DataFrame, actual: DataFrame, what: str = "copy") -> None:
-    """Raise unless both frames hold the same multiset of rows (by count and row-hash sum)."""
-    a = expected.select(*[q(c) for c in expected.columns])
-    b = actual.select(*[q(c) for c in expected.columns])
-    if a.schema != b.schema:
-        raise AssertionError(f"{what}: schema {b.schema.simpleString()} != {a.schema.simpleString()}")
-    if row_checksum(a) != row_checksum(b):
-        raise AssertionError(f"{what}: rows differ from the source")
+def verify_same_rows(expected: DataFrame, copies: dict[str, DataFrame]) -> None:
+    """Raise unless every copy holds the same multiset of rows as ``expected``.
+
+    Compares schemas, then (row count, sum of row hashes): one aggregate pass per frame.
+    """
+    cols = [q(c) for c in expected.columns]
+    want = row_checksum(expected.select(*cols))
+    for what, actual in copies.items():
+        b = actual.select(*cols)
+        if b.schema != expected.select(*cols).schema:
+            raise AssertionError(f"{what}: schema {b.schema.simpleString()} != {expected.schema.simpleString()}")
+        if row_checksum(b) != want:
+            raise AssertionError(f"{what}: rows differ from the source")

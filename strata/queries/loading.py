@@ -128,8 +128,7 @@ def format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         joint.hint("rebalance", *PARTITION_COLS).write.mode("overwrite").partitionBy(*PARTITION_COLS) \
             .format(fmt).save(path)
         copies[fmt] = read_partitioned(spark, path, joint.schema, fmt)
-    verify_same_rows(joint, copies["orc"], "ORC copy")
-    verify_same_rows(joint, copies["parquet"], "Parquet copy")
+    verify_same_rows(joint, {"ORC copy": copies["orc"], "Parquet copy": copies["parquet"]})
     return copies["orc"]
 
 

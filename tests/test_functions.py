@@ -111,3 +111,14 @@ def test_text_export_keeps_order(spark):
         msgs = [r[3] for r in LOG if r[1] == job]
         want += [(job, i + 1, m) for i, m in enumerate(msgs)]
     assert sorted(got) == sorted(want)
+
+
+def test_verify_same_rows_detects_changes(spark):
+    from strata.operators.profile import verify_same_rows
+
+    df = spark.createDataFrame([(1, float("nan")), (1, float("nan")), (2, None)], "k int, v float")
+    verify_same_rows(df, {"same": df.orderBy("k")})
+    with pytest.raises(AssertionError):
+        verify_same_rows(df, {"one copy lost": df.dropDuplicates()})
+    with pytest.raises(AssertionError):
+        verify_same_rows(df, {"value changed": df.withColumn("v", F.coalesce("v", F.lit(0.0)))})
