@@ -27,6 +27,7 @@ and the delete starts over. A finished delete rerun finds nothing to remove.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +35,29 @@ from pyspark.sql import functions as F
 
 from strata.operators.keys import (check_columns, first_removing_batch, match_columns, removal_matches,
                                    removed_rows, surviving_rows)
-from strata.operators.ordering import preview_text
+from strata.operators.ordering import sorted_preview
 from strata.operators.partitions import (distinct_tuples, match_on, present_tuples, q, renamed, select_tuples,
                                          semi_join_tuples)
 from strata.plans.audit import AuditLog
 from strata.runs import Run, read_text_file, write_text_file
 from strata.sources.tables import drop_partitions, overwrite_partitions, partition_columns, table_partitions
 
+log = logging.getLogger("strata.delete")
+
+
+def _check_managed(spark: SparkSession, table: str) -> None:
+    """Dropping a partition of an external table leaves its files behind, and the deleted
+    rows would return with the next append; only tables the catalog manages are accepted."""
+    kind = spark.catalog.getTable(table.replace("`", "")).tableType
+    if kind != "MANAGED":
+        raise ValueError(f"{table} is {kind.lower()}; deletes rewrite managed tables only")
+
+
+def _preview(spark: SparkSession, table: str, order: list[str], when: str, job: str) -> None:
+    """Show the first 20 rows by ``order`` on the console, as the job's before/after check."""
+    log.info("%s: first rows %s the delete, by %s", job, when, ", ".join(order))
+    sorted_preview(spark.table(table), order, 20).show(20, truncate=False)
+
 
 def _noop(step: str) -> None:
     return None
@@ -73,9 +90,9 @@ def delete_by_keys(spark: SparkSession, table: str, key_sets: DataFrame, keys: l
     stage = f"{state}/survivors"
     try:
         check_columns(key_sets, [batch_col, *keys, *partitions], "key set")
-        if preview_order and audit:
-            for line in preview_text(spark.table(table), preview_order).splitlines():
-                audit.write(job, f"before: {line}", "DEBUG", root)
+        _check_managed(spark, table)
+        if preview_order:
+            _preview(spark, table, preview_order, "before", job)
         text = read_text_file(spark, manifest_path)
         manifest = json.loads(text) if text else None
         if manifest is None or manifest.get("committed"):
@@ -104,9 +121,8 @@ def delete_by_keys(spark: SparkSession, table: str, key_sets: DataFrame, keys: l
         if audit:
             audit.write(job, f"Rewrote {len(manifest['kept'])} partitions, dropped {len(manifest['emptied'])}",
                         root=root)
-        if preview_order and audit:
-            for line in preview_text(spark.table(table), preview_order).splitlines():
-                audit.write(job, f"after: {line}", "DEBUG", root)
+        if preview_order:
+            _preview(spark, table, preview_order, "after", job)
         return spark.table(table)
     except Exception as exc:
         if audit:

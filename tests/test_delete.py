@@ -154,3 +154,15 @@ def test_text_partitions_keep_their_values(spark):
     out = delete_by_keys(spark, table, keys, ["user_id"], ["city"], run=run)
     assert sorted(r.user_id for r in out.collect()) == [4, 5, 6, 7, 8]
     assert {r.city for r in out.collect()} == {" Velmora ", "VELMORA", "Ølby", "7", "a/b"}
+
+
+def test_external_tables_are_refused(spark):
+    from strata.sources.tables import replace_external_table
+
+    run = Run(spark)
+    df = spark.createDataFrame([(1, 30, 0)], "user_id int, user_age int, user_marital_status int")
+    table = run.table("ext")
+    replace_external_table(spark, table, df, PARTS, run.path("ext"))
+    with pytest.raises(ValueError):
+        delete_by_keys(spark, table, key_set(spark, [(1, 30, 0)]), ["user_id"], PARTS, run=run)
+    assert spark.table(table).count() == 1
