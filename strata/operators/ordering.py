@@ -55,9 +55,3 @@ def sorted_preview(df: DataFrame, order: list[str], n: int = 20) -> DataFrame:
         if top and all(v is not None for v in top):
             return df.where(c <= F.lit(top[-1])).orderBy(c.asc()).limit(n)
     return df.orderBy(*[F.col(q(o)).asc() for o in order]).limit(n)
-
-
-def preview_text(df: DataFrame, order: list[str], n: int = 20) -> str:
-    """Rendered preview for logs."""
-    rows = sorted_preview(df, order, n).collect()
-    return "\n".join(", ".join("NULL" if v is None else str(v) for v in r) for r in rows)
