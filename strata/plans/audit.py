@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import threading
 import traceback
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,11 @@ def failure_lines(exc: BaseException) -> list[str]:
 
 
 class AuditLog:
-    """Append-only audit table with buffered writes."""
+    """Append-only audit table with buffered writes.
+
+    Safe to share between jobs running together in threads: seq numbers are
+    handed out under a lock, in write order.
+    """
 
     def __init__(self, spark: SparkSession, table: str):
         self.spark = spark
@@ -48,6 +53,9 @@ class AuditLog:
         create_audit_table(spark, table)
         self._next = None
         self._buffer: list[tuple] = []
+        self._lock = threading.Lock()
+        # Appends to one table path must not overlap: their commits share a temporary folder.
+        self._write_lock = threading.Lock()
 
     def _seq(self) -> int:
         if self._next is None:
@@ -61,7 +69,8 @@ class AuditLog:
         if level not in LEVELS:
             raise ValueError(f"unknown level {level!r}")
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self._buffer.append((self._seq(), job, root, str(msg), level, now))
+        with self._lock:
+            self._buffer.append((self._seq(), job, root, str(msg), level, now))
         log.log(logging.ERROR if level in FAILURE_LEVELS else logging.INFO, "%s: %s", job, msg)
 
     def exception(self, job: str, exc: BaseException, root: str | None = None, level: str = "ERROR") -> None:
@@ -70,10 +79,11 @@ class AuditLog:
             self.write(job, line, level, root)
 
     def flush(self) -> None:
-        if not self._buffer:
-            return
-        rows, self._buffer = self._buffer, []
-        self.spark.createDataFrame(rows, AUDIT_SCHEMA).write.insertInto(self.table)
+        with self._write_lock:
+            with self._lock:
+                rows, self._buffer = self._buffer, []
+            if rows:
+                self.spark.createDataFrame(rows, AUDIT_SCHEMA).write.insertInto(self.table)
 
     def lookup(self, by: str, name: str) -> DataFrame:
         return lookup(self.spark.table(self.table), by, name)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,19 @@ class StageProgress:
         write_text_file(self.run.spark, self.path, json.dumps(self.done))
 
 
+def run_together(jobs: list[Callable[[], object]]) -> None:
+    """Run one stage's jobs at the same time (Spark runs their jobs concurrently).
+
+    Every job finishes, failed or not; then the first failure is raised, which
+    stops the later stages.
+    """
+    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
 def partition_totals(table: DataFrame, partitions: list[str]) -> DataFrame:
     """Per partition: rows, rows with an email, rows with a score, credit limit in whole cents."""
     return table.groupBy(*[q(p) for p in partitions]).agg(
@@ -81,10 +95,15 @@ def users_refresh(spark: SparkSession, extracts: list[ImportSpec], key_sets: Imp
         audit.flush()
         if not progress.finished("import"):
             audit.write(root, f"Stage 1 started with {len(extracts)} jobs", root=root)
-            for spec in extracts:
-                import_snapshot(spark, spec.source, staged[spec.name], spec.split_col, 4, spec.zero_date_columns,
-                                run, audit, job=f"import_{spec.name}", root=root)
-                on_step(f"import:{spec.name}")
+
+            def importer(spec: ImportSpec) -> Callable[[], None]:
+                def job() -> None:
+                    import_snapshot(spark, spec.source, staged[spec.name], spec.split_col, 4,
+                                    spec.zero_date_columns, run, audit, job=f"import_{spec.name}", root=root)
+                    on_step(f"import:{spec.name}")
+                return job
+
+            run_together([importer(spec) for spec in extracts])
             progress.mark("import")
         on_step("stage:import")
         if not progress.finished("load"):

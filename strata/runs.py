@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -80,6 +81,7 @@ class Run:
         self.database = self.name
         self._ledger = f"{self.dir}/_made.json"
         self._made: set[str] = set(json.loads(read_text_file(spark, self._ledger) or "[]"))
+        self._lock = threading.Lock()
 
     def path(self, *parts: str) -> str:
         return "/".join([self.dir, *parts])
@@ -96,9 +98,10 @@ class Run:
 
     def made(self, path: str) -> str:
         """Record that this run created ``path``; only such paths may be removed."""
-        if path not in self._made:
-            self._made.add(path)
-            write_text_file(self.spark, self._ledger, json.dumps(sorted(self._made)))
+        with self._lock:
+            if path not in self._made:
+                self._made.add(path)
+                write_text_file(self.spark, self._ledger, json.dumps(sorted(self._made)))
         return path
 
     def remove(self, path: str) -> bool:
