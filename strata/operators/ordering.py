@@ -25,9 +25,11 @@ def dense_positions(df: DataFrame, order: list[str], name: str = "pos", partitio
     """
     spark = df.sparkSession
     work_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(q(c)).asc_nulls_first() for c in order]) \
-        .sortWithinPartitions(*[F.col(q(c)).asc_nulls_first() for c in order])
+    keys = [F.col(q(c)).asc_nulls_first() for c in order]
+    # Without a fixed count, adaptive execution merges neighbouring ranges into tasks of
+    # its advisory size; merged ranges stay contiguous, so the order still holds.
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ranged = ranged.sortWithinPartitions(*keys)
     tagged = ranged.withColumn("__pid", F.spark_partition_id()) \
         .withColumn("__local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
     tagged = tagged.checkpoint(eager=True)

@@ -220,12 +220,11 @@ def export_text(audit: DataFrame, by: str, path: str) -> None:
     Rows are range-partitioned on (by, seq) and sorted within each task, so the
     part files of a folder, in name order, hold the messages in seq order, and a
     job with a third of the log is spread over several tasks instead of one.
+    Adaptive execution sizes the tasks, so a small job usually gets one file.
     Messages are written exactly as stored.
     """
-    spark = audit.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = _ordered_lines(audit, by)
-    (rows.repartitionByRange(n, by, "seq").sortWithinPartitions(by, "seq")
+    (rows.repartitionByRange(by, "seq").sortWithinPartitions(by, "seq")
      .select(by, "msg").write.mode("overwrite").partitionBy(by).text(path))
 
 
