@@ -14,6 +14,7 @@ PARTS = ["user_age", "user_marital_status"]
 
 
 def build(spark):
+    # Users, cities and scores below are made up for the test.
     a = spark.createDataFrame([(1, "ann", 30, 0), (2, "bob", 30, 1), (3, "cy", 40, 0), (None, "dee", 30, 0)],
                               "user_id int, user_name string, user_age int, user_marital_status int")
     b = spark.createDataFrame([(0, 30, 1, "Oslo"), (1, 50, 2, "Lima"), (0, None, 5, "Pune")],
@@ -141,6 +142,7 @@ def test_reports_agree_with_the_delete(spark):
 
 
 def test_text_partitions_keep_their_values(spark):
+    # City names below are made up for the test.
     rows = [(1, "O'Neil"), (2, "a/b"), (3, "007"), (4, " Velmora "), (5, "VELMORA"), (6, "Ølby"), (7, "7"),
             (8, "a/b"), (9, None)]
     df = spark.createDataFrame(rows, "user_id int, city string")

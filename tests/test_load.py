@@ -16,6 +16,7 @@ def stage(spark, run, name, rows, schema):
 
 
 def test_rejected_load_leaves_table_and_inputs(spark):
+    # Users below are made up for the test.
     run = Run(spark)
     a = stage(spark, run, "a", [(1, "ann", 30, 0), (2, "bob", 30, 1)],
               "user_id int, user_name string, user_age int, user_marital_status int")

@@ -11,6 +11,7 @@ PARTS = "user_age int, user_marital_status int"
 
 
 def frames(spark):
+    # Users, cities and scores below are made up for the test.
     a = spark.createDataFrame([(1, "ann", 30, 0), (2, "bob", 30, 1), (3, "cy", 40, 0), (None, "dee", 30, 0)],
                               "user_id int, user_name string, user_age int, user_marital_status int")
     b = spark.createDataFrame([(0, 30, 1, "Oslo"), (1, 50, 2, "Lima"), (0, None, 5, "Pune")],

@@ -12,6 +12,7 @@ def land(spark, folder, rows, schema, name):
 
 
 def test_stream_load_restart_is_exactly_once(spark):
+    # Users and cities below are made up for the test.
     run = Run(spark)
     a_schema = "user_id bigint, user_age int, user_marital_status int, user_name string"
     b_schema = "user_marital_status int, user_age int, user_id bigint, User_City string"
