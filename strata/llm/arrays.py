@@ -28,16 +28,33 @@ def covered(starts: Column, length: Column | int) -> Column:
     return let(starts, lambda p: total(F.transform(p, lambda x, i: F.least(size, F.get(p, i + 1) - x))))
 
 
-def widen(hashes: Column, width: int, to: int) -> Column:
-    """Hashes of runs of `to` items, from those of runs of `width`; the last to - 1 entries are not full runs.
+def widen(values: Column, width: int, to: int, combine: Callable[..., Column] = F.xxhash64) -> Column:
+    """Values of runs of `to` items from those of runs of `width`: hashes, or with F.least the smallest item.
 
-    Two overlapping runs determine the run they cover, so each pass at most doubles the width.
+    Two overlapping runs determine the run they cover, so each pass at most
+    doubles the width. The last to - width entries are not full runs.
     """
+    def joined(v: Column) -> Column:
+        return F.transform(v, lambda x, i: combine(x, F.get(v, i + step)))
+
     while width < to:
         step = min(width, to - width)
-        hashes = let(hashes, lambda h, k=step: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + k))))
+        values = let(values, joined)
         width += step
-    return hashes
+    return values
+
+
+def running_total(values: Column, most: int = 1 << 24) -> Column:
+    """Sums of each item and all before it, for arrays of at most `most` numbers."""
+    def added(v: Column) -> Column:
+        return F.when(F.size(v) > step, F.transform(v, lambda x, i: x + F.coalesce(F.get(v, i - step), F.lit(0)))
+                      ).otherwise(v)
+
+    step = 1
+    while step < most:
+        values = let(values, added)
+        step *= 2
+    return values
 
 
 def run_hashes(items: Column, width: int) -> Column:

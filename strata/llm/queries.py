@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.decontamination import find_contamination
+from strata.llm.html_extraction import default_model, extract_main_text
 from strata.llm.language_id import identify_language, train_language
+from strata.llm.line_dedup import drop_boilerplate_lines
 from strata.llm.ngram_join import link_documents
+from strata.llm.packing import pack_documents
+from strata.llm.pii import KINDS, find_personal_data, train_spans
 from strata.llm.quality_classifier import score_quality, train_quality
 from strata.llm.quality_rules import judge_quality
 from strata.llm.training import held_out
@@ -67,3 +74,50 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     return identify_language(docs.select("doc_id", "text"), train_language(docs)).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), answer["lang"].alias("lang_pred"),
         answer["score"].alias("score"), answer["accepted"].alias("accepted"))
+
+
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's words that lie in benchmark passages, the items they come from, and whether that taints it."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    found = F.col("contamination")
+    return find_contamination(docs, read(spark, folder, "benchmark")).select(
+        "doc_id", found["n_words"].alias("n_words"), found["n_hit"].alias("n_hit"),
+        F.size(found["item_ids"]).cast("long").alias("n_items"),
+        F.sha2(F.array_join(found["item_ids"], ","), 256).alias("items_sha256"),
+        found["contaminated"].alias("contaminated"))
+
+
+def byte_tokenizer() -> str:
+    """The path of the byte-level tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def document_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens, similar documents together."""
+    return pack_documents(read(spark, folder, "documents"), byte_tokenizer()).drop("ids")
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that are boilerplate on its source."""
+    found = F.col("line_dedup")
+    return drop_boilerplate_lines(read(spark, folder, "documents").select("doc_id", "source", "text")).select(
+        "doc_id", "source", found["text"].alias("text"), found["n_dropped"].alias("n_dropped"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data: counts per kind, a checksum of the strict spans, and all spans."""
+    found = find_personal_data(read(spark, folder, "documents").select("doc_id", "text"), train_spans(spark))
+    sure = F.filter("personal_data", lambda s: s["strict"])
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("sure", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", "personal_data", sure.alias("sure")).select(
+        "doc_id", *[count(k).alias(f"n_{k}") for k in KINDS], F.sha2(listed(F.col("sure")), 256).alias("base_sha256"),
+        listed(F.col("personal_data")).alias("spans"))
+
+
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page, without menus, adverts, comments and the like."""
+    pages = read(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, default_model()).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
