@@ -89,17 +89,24 @@ def hilbert_keys(points: np.ndarray) -> np.ndarray:
     return key
 
 
+def parts_of(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The batches in smaller parts, so that little of what is made from them is held at once."""
+    for docs in batches:
+        for i in range(0, len(docs), rows):
+            yield docs.iloc[i: i + rows]
+
+
 def _place(tokenizer: str, end: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, last = Encoder(tokenizer), np.array([end], "<u4").tobytes()
         axes = np.random.default_rng(3).normal(0, 1, (1 << 12, DIMENSIONS)).astype(np.float32)
-        for docs in batches:
+        for docs in parts_of(batches):
             ids = [encoder.encode(t) + last for t in docs["text"]]
             means = np.empty((len(ids), DIMENSIONS))
             for i, x in enumerate(ids):
                 means[i] = axes[np.frombuffer(x, "<u4") * np.uint32(0x9E3779B1) >> np.uint32(20)].mean(0)
             scaled = np.clip((means + 1) / 2, 0, 1) * ((1 << LEVELS) - 1)
-            yield pd.DataFrame({"place": hilbert_keys(scaled), "doc_id": docs["doc_id"], "ids": ids})
+            yield pd.DataFrame({"place": hilbert_keys(scaled), "doc_id": docs["doc_id"].array, "ids": ids})
 
     return run
 
@@ -134,7 +141,7 @@ def _pack(length: int):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number, open_pieces, waiting = TaskContext.get().partitionId() << 40, [], 0
-        for docs in batches:
+        for docs in parts_of(batches):
             for document, raw in zip(docs["doc_id"].astype(object).where(docs["doc_id"].notna(), None), docs["ids"],
                                      strict=True):
                 ids = np.frombuffer(raw, "<u4")
