@@ -1,13 +1,8 @@
 """Select partitions of a table by a set of partition tuples, nulls comparing equal.
 
-The tuples a key set names are collected only after intersecting them with the
-tuples that exist in the table, so the driver never holds more than the table's
-partition count. A short list becomes a literal predicate that Spark uses for
-partition pruning; a long one becomes an ``isin`` prefilter per column (still
-prunable, and cheap to plan) plus a null-safe semi join against the broadcast
-tuples, whose size is bounded by the same partition count. A deep literal
-OR-of-ANDs over hundreds of tuples costs seconds of planning, which is why the
-literal form is kept short.
+Reports and filters use a null-safe semi join. Where a partitioned table is to
+be rewritten, its partition list is at hand from the catalog, and the wanted
+tuples also become one list of values per column, which prunes the scan.
 """
 
 from __future__ import annotations
@@ -18,9 +13,6 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many tuples are written into one literal OR-of-ANDs predicate.
-LITERAL_TUPLE_LIMIT = 16
-
 
 def q(name: str) -> str:
     """Quote a column name for ``F.col``."""
@@ -76,27 +68,25 @@ def tuples_predicate(rows, cols: list[str], types) -> Column:
 
 
 def select_tuples(table: DataFrame, rows, cols: list[str]) -> DataFrame:
-    """Rows of ``table`` whose partition tuple is one of ``rows`` (already collected, bounded)."""
+    """Rows of ``table`` whose partition tuple is one of ``rows`` (a list from the catalog or a manifest).
+
+    One plan for any number of tuples: values per column prune partitions, and a
+    semi join pairs them.
+    """
     types = [table.schema[c].dataType for c in cols]
-    rows = [tuple(r) for r in rows]
-    if len(rows) <= LITERAL_TUPLE_LIMIT:
-        return table.where(tuples_predicate(rows, cols, types))
-    pre = []
+    texts = [tuple(None if v is None else str(v) for v in r) for r in rows]
+    tuples = table.sparkSession.createDataFrame(texts, ", ".join(f"{q(c)} string" for c in cols))
+    tuples = tuples.select(*[F.col(q(c)).cast(t).alias(c) for c, t in zip(cols, types)])
+    pre = [F.lit(bool(texts))]
     for i, (c, t) in enumerate(zip(cols, types)):
-        values = sorted({r[i] for r in rows if r[i] is not None})
-        cond = F.col(q(c)).isin(values)
-        if any(r[i] is None for r in rows):
-            cond = cond | F.col(q(c)).isNull()
-        pre.append(cond)
-    spark = table.sparkSession
-    tuples = spark.createDataFrame(rows, table.select(*[q(c) for c in cols]).schema)
-    return semi_join_tuples(table.where(reduce(and_, pre)), tuples, cols, hint="broadcast")
+        listed = F.col(q(c)).isin([F.lit(v).cast(t) for v in sorted({r[i] for r in texts if r[i] is not None})])
+        pre.append(listed | F.col(q(c)).isNull() if any(r[i] is None for r in texts) else listed)
+    return semi_join_tuples(table.where(reduce(and_, pre)), tuples, cols)
 
 
 def partition_filter(table: DataFrame, named: DataFrame, cols: list[str]) -> DataFrame:
     """Rows of ``table`` lying in a partition tuple that ``named`` carries, nulls equal."""
-    rows = present_tuples(table, named, cols).collect()
-    return select_tuples(table, rows, cols)
+    return semi_join_tuples(table, distinct_tuples(named, cols), cols)
 
 
 def affected_partitions(key_sets: DataFrame, partitions: list[str], batch_col: str | None = "batch_id") -> DataFrame:

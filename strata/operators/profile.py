@@ -36,15 +36,16 @@ def repeated_keys(table: DataFrame, key: str, partitions: list[str]) -> DataFram
             .where(F.col("n_rows") > 1))
 
 
-def distinct_estimate(table: DataFrame, key: str, partitions: list[str], rsd: float = 0.01) -> DataFrame:
-    """Per partition tuple: exact rows and a HyperLogLog++ estimate of distinct keys.
+def distinct_estimate(table: DataFrame, key: str, partitions: list[str], precision: int = 14) -> DataFrame:
+    """Per partition tuple: exact rows and an estimate of distinct keys from a HyperLogLog sketch.
 
-    ``rsd`` 0.01 keeps the estimate within 5% of the exact count for every tuple
-    in practice (five standard deviations); small groups are counted exactly.
+    A sketch of 2**14 registers has a relative standard error of about 0.8%, and
+    is exact for small groups.
     """
     return table.groupBy(*[q(p) for p in partitions]).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct(q(key), rsd).cast("bigint").alias("approx_users"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(q(key), F.lit(precision))), F.lit(0))
+        .cast("bigint").alias("approx_users"),
     )
 
 
@@ -75,7 +76,8 @@ def null_fill_coverage(sources: list[DataFrame], partitions=None) -> DataFrame:
 
 def row_checksum(df: DataFrame) -> tuple[int, int]:
     """Order-independent (row count, sum of 64-bit row hashes) of a frame."""
-    h = F.xxhash64(*[F.col(q(c)) for c in df.columns])
+    # The hash of a row skips nulls, so where they are is hashed too.
+    h = F.xxhash64(*[F.col(q(c)) for c in df.columns], *[F.col(q(c)).isNull() for c in df.columns])
     r = df.agg(F.count(F.lit(1)), F.sum(h.cast("decimal(38,0)"))).first()
     return int(r[0]), int(r[1] or 0)
 

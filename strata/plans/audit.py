@@ -221,11 +221,13 @@ def export_text(audit: DataFrame, by: str, path: str) -> None:
     part files of a folder, in name order, hold the messages in seq order, and a
     job with a third of the log is spread over several tasks instead of one.
     Adaptive execution sizes the tasks, so a small job usually gets one file.
-    Messages are written exactly as stored.
+    A line break within a message is written as \\n or \\r, and a backslash as two.
     """
     rows = _ordered_lines(audit, by)
+    for plain, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        rows = rows.withColumn("msg", F.replace("msg", F.lit(plain), F.lit(written)))
     (rows.repartitionByRange(by, "seq").sortWithinPartitions(by, "seq")
-     .select(by, "msg").write.mode("overwrite").partitionBy(by).text(path))
+     .select(by, "msg").write.mode("overwrite").partitionBy(by).text(path, lineSep="\n"))
 
 
 def read_text_export(spark: SparkSession, path: str, by: str) -> DataFrame:
@@ -234,8 +236,10 @@ def read_text_export(spark: SparkSession, path: str, by: str) -> DataFrame:
     Lines are ordered by file name, block offset within the file and position
     within the block, then numbered contiguously and restarted per folder.
     """
-    raw = (spark.read.schema(f"value string, {by} string").text(path)
-           .select(by, F.col("value").alias("msg"), F.col("_metadata.file_path").alias("file"),
+    part = lambda x: F.replace(F.replace(x, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+    msg = F.array_join(F.transform(F.split("value", r"\\\\"), part), "\\")
+    raw = (spark.read.schema(f"value string, {by} string").text(path, lineSep="\n")
+           .select(by, msg.alias("msg"), F.col("_metadata.file_path").alias("file"),
                    F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("__mid")))
     numbered = dense_positions(raw, ["file", "block", "__mid"], "__pos")

@@ -18,10 +18,11 @@ Steps, each safe to rerun:
    other partitions keep their files), then drop the emptied partitions with
    their files.
 
-A stopped delete rerun under the same run finds the complete stage and
-repeats step 4 from it, so no survivor is lost even if the stop fell in the
-middle of the overwrite. Without a complete stage the table was never touched
-and the delete starts over. A finished delete rerun finds nothing to remove.
+The manifest names the table, the key sets and the phase. A stop before the
+first overwrite left the table untouched, so a rerun stages anew and keeps rows
+appended since. A stop after it is finished from the staged survivors, so none
+is lost even if the stop fell in the middle of an overwrite; a rerun with another
+table or other key sets is then refused. Survivors are removed after the commit.
 """
 
 from __future__ import annotations
@@ -36,8 +37,9 @@ from pyspark.sql import functions as F
 from strata.operators.keys import (check_columns, first_removing_batch, match_columns, removal_matches,
                                    removed_rows, surviving_rows)
 from strata.operators.ordering import sorted_preview
-from strata.operators.partitions import (distinct_tuples, match_on, present_tuples, q, renamed, select_tuples,
+from strata.operators.partitions import (distinct_tuples, match_on, partition_filter, q, renamed, select_tuples,
                                          semi_join_tuples)
+from strata.operators.profile import row_checksum
 from strata.plans.audit import AuditLog
 from strata.runs import Run, read_text_file, write_text_file
 from strata.sources.tables import drop_partitions, overwrite_partitions, partition_columns, table_partitions
@@ -63,11 +65,6 @@ def _noop(step: str) -> None:
     return None
 
 
-def _pruned(table: DataFrame, key_sets: DataFrame, partitions: list[str]) -> DataFrame:
-    rows = present_tuples(table, key_sets, partitions).collect()
-    return select_tuples(table, rows, partitions)
-
-
 def delete_by_keys(spark: SparkSession, table: str, key_sets: DataFrame, keys: list[str],
                    partitions: list[str] | None = None, batch_col: str = "batch_id", run: Run | None = None,
                    audit: AuditLog | None = None, job: str = "delete", root: str | None = None,
@@ -93,10 +90,13 @@ def delete_by_keys(spark: SparkSession, table: str, key_sets: DataFrame, keys: l
         _check_managed(spark, table)
         if preview_order:
             _preview(spark, table, preview_order, "before", job)
-        text = read_text_file(spark, manifest_path)
-        manifest = json.loads(text) if text else None
-        if manifest is None or manifest.get("committed"):
-            manifest = _stage(spark, table, key_sets, keys, partitions, batch_col, stage, run)
+        manifest = json.loads(read_text_file(spark, manifest_path) or "{}")
+        identity = {"table": table.replace("`", ""), "keys": keys, "key_sets": [str(x) for x in row_checksum(key_sets)]}
+        if manifest.get("phase") == "rewriting" and {k: manifest[k] for k in identity} != identity:
+            raise ValueError(f"{manifest_path} is the unfinished delete of {manifest['table']} by other key sets; "
+                             "finish that one first")
+        if manifest.get("phase") != "rewriting":
+            manifest = identity | _stage(spark, table, key_sets, keys, partitions, batch_col, stage, run)
             write_text_file(spark, manifest_path, json.dumps(manifest, default=str))
             if audit:
                 audit.write(job, f"Staged survivors of {len(manifest['touched'])} partitions, "
@@ -105,6 +105,8 @@ def delete_by_keys(spark: SparkSession, table: str, key_sets: DataFrame, keys: l
             audit.write(job, "Resuming from staged survivors", root=root)
         on_step("staged")
         if manifest["touched"]:
+            manifest["phase"] = "rewriting"
+            write_text_file(spark, manifest_path, json.dumps(manifest, default=str))
             kept = manifest["kept"]
             size = partitions_per_commit or max(len(kept), 1)
             staged = spark.read.schema(spark.table(table).schema).parquet(stage)
@@ -116,8 +118,10 @@ def delete_by_keys(spark: SparkSession, table: str, key_sets: DataFrame, keys: l
             on_step("rewritten")
             drop_partitions(spark, table, manifest["emptied"], partitions)
             on_step("dropped")
-        manifest["committed"] = True
+        manifest["phase"] = "committed"
         write_text_file(spark, manifest_path, json.dumps(manifest, default=str))
+        if manifest["touched"]:
+            run.remove(stage)
         if audit:
             audit.write(job, f"Rewrote {len(manifest['kept'])} partitions, dropped {len(manifest['emptied'])}",
                         root=root)
@@ -143,14 +147,13 @@ def _stage(spark, table, key_sets, keys, partitions, batch_col, stage, run) -> d
     kept = []
     if touched:
         survivors = surviving_rows(select_tuples(tbl, touched, partitions), matches, keys, partitions)
-        survivors.write.mode("overwrite").parquet(stage)
-        run.made(stage)
+        survivors.write.mode("overwrite").parquet(run.made(stage))
         staged = spark.read.schema(tbl.schema).parquet(stage)
         kept = [list(r) for r in distinct_tuples(staged, partitions).collect()]
     matches.unpersist()
     kept_set = {tuple(r) for r in kept}
     emptied = [r for r in touched if tuple(r) not in kept_set]
-    return {"touched": touched, "kept": kept, "emptied": emptied, "committed": False}
+    return {"touched": touched, "kept": kept, "emptied": emptied, "phase": "staged"}
 
 
 # Reports that evaluate the rule without changing anything. They take the table as a DataFrame.
@@ -159,51 +162,37 @@ def dry_run(table: DataFrame, key_sets: DataFrame, keys: list[str], partitions:
             batch_col: str = "batch_id") -> DataFrame:
     """Every row the delete would remove (each copy), plus ``first_batch``: the least key set
     that alone removes it."""
-    named = _pruned(table, key_sets, partitions)
+    named = partition_filter(table, key_sets, partitions)
     firsts = first_removing_batch(removal_matches(named, key_sets, keys, partitions, batch_col), keys, partitions,
                                   batch_col)
     return removed_rows(named, firsts, keys, partitions)
 
 
-def surviving(table: DataFrame, key_sets: DataFrame, keys: list[str], partitions: list[str],
-              batch_col: str = "batch_id") -> DataFrame:
-    """The rows the delete keeps, computed without writing."""
-    matches = removal_matches(_pruned(table, key_sets, partitions), key_sets, keys, partitions, batch_col)
-    return surviving_rows(table, matches, keys, partitions)
+def _counted(table: DataFrame, key_sets: DataFrame, keys: list[str], partitions: list[str],
+             batch_col: str) -> DataFrame:
+    """Per (key, partition) tuple of the named partitions: its table rows, and the first batch removing it if any.
 
-
-def _removed_counts(table: DataFrame, key_sets, keys, partitions, batch_col) -> DataFrame:
-    """Per (key, partition) tuple: its table rows and the first batch removing it.
-
-    Rows are counted per tuple before the join, so repeated rows and hot keys are
-    combined map-side instead of being shuffled one by one.
+    Rows are counted per tuple before the joins, so repeated rows and hot keys
+    are combined map-side, and the table is aggregated once.
     """
     cols = match_columns(keys, partitions)
-    named = _pruned(table, key_sets, partitions)
-    firsts = first_removing_batch(removal_matches(named, key_sets, keys, partitions, batch_col), keys, partitions,
+    counts = partition_filter(table, key_sets, partitions).groupBy(*[q(c) for c in cols]).agg(
+        F.count(F.lit(1)).alias("n"))
+    firsts = first_removing_batch(removal_matches(counts, key_sets, keys, partitions, batch_col), keys, partitions,
                                   batch_col)
-    counts = named.groupBy(*[q(c) for c in cols]).agg(F.count(F.lit(1)).alias("n"))
     right, names = renamed(firsts, [*cols, "first_batch"], "f")
-    return counts.join(right, match_on(cols, names[:-1], [c in keys for c in cols])).select(
+    return counts.join(right, match_on(cols, names[:-1], [c in keys for c in cols]), "left").select(
         *[q(c) for c in cols], "n", F.col(names[-1]).alias("first_batch"))
 
 
 def impact_report(table: DataFrame, key_sets: DataFrame, keys: list[str], partitions: list[str],
                   batch_col: str = "batch_id") -> DataFrame:
     """Per named partition tuple present in the table: rows before, deleted, after, emptied."""
-    named = present_tuples(table, key_sets, partitions)
-    before = table.groupBy(*[q(p) for p in partitions]).agg(F.count(F.lit(1)).alias("rows_before"))
-    right, names = renamed(named, partitions, "n")
-    before = before.join(right, match_on(partitions, names), "left_semi")
-    deleted = (_removed_counts(table, key_sets, keys, partitions, batch_col)
-               .groupBy(*[q(p) for p in partitions]).agg(F.sum("n").alias("rows_deleted")))
-    right, names = renamed(deleted, [*partitions, "rows_deleted"], "d")
-    out = before.join(right, match_on(partitions, names[:-1]), "left")
-    rows_deleted = F.coalesce(F.col(names[-1]), F.lit(0)).cast("bigint")
-    return out.select(*[q(p) for p in partitions], F.col("rows_before").cast("bigint").alias("rows_before"),
-                      rows_deleted.alias("rows_deleted"),
-                      (F.col("rows_before") - rows_deleted).alias("rows_after"),
-                      (F.col("rows_before") - rows_deleted == 0).alias("emptied"))
+    rows = F.sum("n").cast("bigint")
+    deleted = F.coalesce(F.sum(F.when(F.col("first_batch").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint")
+    return _counted(table, key_sets, keys, partitions, batch_col).groupBy(*[q(p) for p in partitions]).agg(
+        rows.alias("rows_before"), deleted.alias("rows_deleted"), (rows - deleted).alias("rows_after"),
+        (rows == deleted).alias("emptied"))
 
 
 def sequential_report(table: DataFrame, key_sets: DataFrame, keys: list[str], partitions: list[str],
@@ -212,7 +201,7 @@ def sequential_report(table: DataFrame, key_sets: DataFrame, keys: list[str], pa
     from pyspark.sql.window import Window
 
     total = table.count()
-    per_batch = (_removed_counts(table, key_sets, keys, partitions, batch_col)
+    per_batch = (_counted(table, key_sets, keys, partitions, batch_col).where("first_batch IS NOT NULL")
                  .groupBy(F.col("first_batch").alias(batch_col)).agg(F.sum("n").alias("removed")))
     batches = key_sets.select(q(batch_col)).distinct()
     rows = batches.join(per_batch, batch_col, "left").select(

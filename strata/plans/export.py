@@ -5,12 +5,11 @@ match by position. The transfer is valid when the target grew by exactly the
 source's row count. The input directory is removed only after a valid export,
 and only when the same run staged it.
 
-Retries are made safe by a small ledger in the run's folder: before appending,
-the target's count and the source's count are recorded; a rerun that finds the
-target already grown by the source count treats the append as done instead of
-appending again, one that finds it unchanged appends, and anything else (a
-concurrent writer, a partly committed append) stops with an error rather than
-guess.
+Retries are made safe by a small ledger in the run's folder. Before appending, it
+records the staged rows' checksum and the target's count. A rerun with the same
+staged rows returns the report of a valid export; after a stop it appends only
+where the target has not grown. A target appends all rows or none, so any other
+count means another writer, and stops with an error rather than guess.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.operators.profile import row_checksum
 from strata.plans.audit import AuditLog
 from strata.runs import Run, read_text_file, write_text_file
 from strata.sources.tables import table_exists
@@ -46,7 +46,12 @@ class CatalogTarget:
 
 
 class JdbcTarget:
-    """A database table reached over JDBC; each Spark partition commits its own batches."""
+    """A database table reached over JDBC.
+
+    Spark's tasks commit one by one, so they fill a side table next to the
+    target; one INSERT in one transaction then moves all rows. A stop before
+    that leaves the target as it was, and the next append replaces the side table.
+    """
 
     def __init__(self, spark: SparkSession, url: str, table: str, properties: dict | None = None,
                  num_partitions: int = 8, batch_size: int = 10000):
@@ -62,12 +67,28 @@ class JdbcTarget:
                 .options(**self.properties).load())
 
     def exists(self) -> bool:
+        self._query("SELECT 1 AS one").schema  # a login or network error is not a missing table
         try:
             self._query(f"SELECT 1 AS one FROM {self.name} WHERE 1 = 0").schema
             return True
         except Exception:
             return False
 
+    def execute(self, statements: list[str]) -> None:
+        """Run the statements on one connection, in one transaction."""
+        jvm = self.spark.sparkContext._jvm
+        options = jvm.java.util.Properties()
+        for k, v in self.properties.items():
+            options.setProperty(k, v)
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, options)
+        try:
+            connection.setAutoCommit(False)
+            for sql in statements:
+                connection.createStatement().executeUpdate(sql)
+            connection.commit()
+        finally:
+            connection.close()
+
     def count(self) -> int:
         return int(self._query(f"SELECT COUNT(*) AS n FROM {self.name}").first()[0])
 
@@ -75,9 +96,12 @@ class JdbcTarget:
         target_cols = self.read().columns
         if len(target_cols) != len(df.columns):
             raise ValueError(f"staged rows have {len(df.columns)} columns, {self.name} has {len(target_cols)}")
-        (df.toDF(*target_cols).write.format("jdbc").mode("append").option("url", self.url)
-         .option("dbtable", self.name).option("numPartitions", self.num_partitions)
+        side, listed = f"{self.name}_incoming", ", ".join(target_cols)
+        (df.toDF(*target_cols).write.format("jdbc").mode("overwrite").option("url", self.url)
+         .option("dbtable", side).option("numPartitions", self.num_partitions)
          .option("batchsize", self.batch_size).options(**self.properties).save())
+        self.execute([f"INSERT INTO {self.name} ({listed}) SELECT {listed} FROM {side}"])
+        self.execute([f"DROP TABLE {side}"])
 
     def read(self) -> DataFrame:
         return (self.spark.read.format("jdbc").option("url", self.url).option("dbtable", self.name)
@@ -90,6 +114,11 @@ def count_check(spark: SparkSession, checks: list[tuple[str, int, int]]) -> Data
     return spark.createDataFrame(rows, "check string, source_rows bigint, target_rows bigint, matched boolean")
 
 
+def _report(spark: SparkSession, rows: int, before: int, after: int) -> DataFrame:
+    return spark.createDataFrame([(rows, before, after, after - before == rows)],
+                                 "source_rows bigint, target_rows_before bigint, target_rows_after bigint, valid boolean")
+
+
 def _noop(step: str) -> None:
     return None
 
@@ -107,38 +136,32 @@ def export_dir(spark: SparkSession, paths: list[str], target, run: Run | None =
         if not target.exists():
             raise ValueError(f"target table {target.name} does not exist")
         src = spark.read.parquet(paths[0])
-        n = src.count()
+        n, checksum = row_checksum(src)
+        staged = {"path": paths[0], "rows": n, "checksum": str(checksum), "target": target.name}
         ledger = json.loads(read_text_file(spark, ledger_path) or "{}")
+        known = all(ledger.get(k) == v for k, v in staged.items())
+        if known and ledger.get("done"):
+            return _report(spark, n, ledger["before"], ledger["after"])
         current = target.count()
-        if ledger.get("path") == paths[0] and not ledger.get("done"):
-            before = ledger["before"]
-            if current == before + n:
-                append = False
-            elif current == before:
-                append = True
-            else:
-                raise RuntimeError(f"{target.name} holds {current} rows, expected {before} or {before + n}; "
-                                   "an earlier attempt was partly applied or another writer appended")
-        else:
-            before, append = current, True
-            write_text_file(spark, ledger_path, json.dumps({"path": paths[0], "before": before, "rows": n}))
+        before = ledger["before"] if known else current
+        if current not in (before, before + n):
+            raise RuntimeError(f"{target.name} holds {current} rows, expected {before} or {before + n}; "
+                               "another writer changed it since the earlier attempt")
+        write_text_file(spark, ledger_path, json.dumps(staged | {"before": before}))
         if audit:
             audit.write(job, f"Exporting {n} rows from {paths[0]} to {target.name}", root=root)
-        if append:
+        if current == before:
             target.append(src)
         on_step("appended")
         after = target.count()
         valid = after - before == n
-        write_text_file(spark, ledger_path, json.dumps({"path": paths[0], "before": before, "rows": n,
-                                                        "after": after, "done": True}))
+        write_text_file(spark, ledger_path, json.dumps(staged | {"before": before, "after": after, "done": valid}))
         if audit:
             audit.write(job, f"Validation {'passed' if valid else 'FAILED'}: source {n}, target grew by "
                              f"{after - before}", "INFO" if valid else "ERROR", root)
         if valid and consume:
             run.remove(paths[0])
-        return spark.createDataFrame([(n, before, after, valid)],
-                                     "source_rows bigint, target_rows_before bigint, target_rows_after bigint, "
-                                     "valid boolean")
+        return _report(spark, n, before, after)
     except Exception as exc:
         if audit:
             audit.exception(job, exc, root)

@@ -25,14 +25,14 @@ def import_snapshot(spark: SparkSession, source, path: str, split_col: str, n_sp
     """
     try:
         if audit:
-            audit.write(job, f"Importing {source.name} into {path} in {n_splits} ranges of {split_col}", root=root)
+            audit.write(job, f"Importing {source.name} into {path}, split on {split_col}", root=root)
         splits = plan_splits(source, split_col, n_splits, null_split=True)
         df = source.read(splits, split_col)
         if zero_date_columns:
             df = zero_dates_to_null(df, list(zero_date_columns))
-        df.write.mode("overwrite").parquet(path)
         if run is not None:
             run.made(path)
+        df.write.mode("overwrite").parquet(path)
         out = spark.read.parquet(path)
         if audit:
             audit.write(job, f"Imported {out.count()} rows of {source.name}", root=root)

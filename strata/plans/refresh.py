@@ -3,9 +3,10 @@
 The users refresh chain has four stages: import the extracts, load them into the
 joint table, import the key sets, delete. Progress is kept in the run's folder
 (one marker per finished stage), so rerunning a stopped chain under the same
-run name starts from the stage that did not finish. A stage marks itself done
-before it removes the inputs it consumed, so a rerun never needs an input that
-is already gone. A failed stage stops all later stages; its error is in the
+run name, in the same or another process, starts from the stage that did not
+finish. A stage whose output is gone though no later stage has used it up counts
+as unfinished. A stage marks itself done before it removes the inputs it
+consumed, and a rerun removes what a stop left of them. A failed stage stops all later stages; its error is in the
 audit table and is raised to the caller.
 """
 
@@ -24,7 +25,8 @@ from strata.plans.audit import AuditLog, export_text
 from strata.plans.delete import delete_by_keys
 from strata.plans.imports import import_snapshot
 from strata.plans.load import load_from_dirs
-from strata.runs import Run, read_text_file, write_text_file
+from strata.runs import Run, path_exists, read_text_file, write_text_file
+from strata.sources.tables import table_exists
 
 
 def _noop(step: str) -> None:
@@ -52,6 +54,11 @@ class StageProgress:
     def finished(self, stage: str) -> bool:
         return stage in self.done
 
+    def reopen(self, stage: str) -> None:
+        """Treat a stage, and so all after it, as not finished."""
+        if stage in self.done:
+            self.done = self.done[: self.done.index(stage)]
+
     def mark(self, stage: str) -> None:
         self.done.append(stage)
         write_text_file(self.run.spark, self.path, json.dumps(self.done))
@@ -90,6 +97,12 @@ def users_refresh(spark: SparkSession, extracts: list[ImportSpec], key_sets: Imp
     table = run.table(table_name)
     part_names = [p.strip().split()[0] for p in partitions.split(",")]
     staged = {spec.name: run.path("staging", spec.name) for spec in [*extracts, key_sets]}
+    there = lambda specs: all(path_exists(spark, staged[s.name]) for s in specs)
+    if progress.finished("load") and not table_exists(spark, table) or \
+            not progress.finished("load") and not there(extracts):
+        progress.reopen("import")
+    if not progress.finished("delete") and not there([key_sets]):
+        progress.reopen("import_keys")
     try:
         audit.write(root, f"Root job {root} started in run {run.name}", root=root)
         audit.flush()
@@ -111,7 +124,8 @@ def users_refresh(spark: SparkSession, extracts: list[ImportSpec], key_sets: Imp
             load_from_dirs(spark, [staged[s.name] for s in extracts], table, partitions, run=run, audit=audit,
                            job="load_joint_users", root=root)
             progress.mark("load")
-            for spec in extracts:
+        for spec in extracts:
+            if path_exists(spark, staged[spec.name]):
                 run.remove(staged[spec.name])
         on_step("stage:load")
         if not progress.finished("import_keys"):
@@ -126,6 +140,7 @@ def users_refresh(spark: SparkSession, extracts: list[ImportSpec], key_sets: Imp
                            run=run, audit=audit, job="delete_from_joint_users", root=root,
                            preview_order=["user_id"], on_step=on_step)
             progress.mark("delete")
+        if path_exists(spark, staged[key_sets.name]):
             run.remove(staged[key_sets.name])
         on_step("stage:delete")
         audit.write(root, f"Root job {root} finished", root=root)

@@ -126,7 +126,7 @@ def format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     for fmt in ("orc", "parquet"):
         path = run.path("round_trip", fmt)
         joint.hint("rebalance", *PARTITION_COLS).write.mode("overwrite").partitionBy(*PARTITION_COLS) \
-            .format(fmt).save(path)
+            .option("partitionOverwriteMode", "static").format(fmt).save(path)
         copies[fmt] = read_partitioned(spark, path, joint.schema, fmt)
     verify_same_rows(joint, {"ORC copy": copies["orc"], "Parquet copy": copies["parquet"]})
     return copies["orc"]

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import re
-import tempfile
 import threading
 import uuid
 
@@ -18,20 +17,14 @@ from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for working files: ``spark.checkpoint.dir``, or else one in the warehouse.
 
-    The setting is read from the session. Only when it is unset (a local or test
-    session) is a private folder created and registered as checkpoint dir.
+    The setting itself is read, not the folder Spark derives from it for one
+    application, so another process finds the same runs.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strata-"))
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_runs"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -46,22 +39,51 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """Paths of the files directly in a folder with this ending; none if there is no such folder."""
+    p, fs = _hadoop_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    found = [str(f.getPath()) for f in fs.listStatus(p)]
+    return sorted(f for f in found if f.endswith(suffix))
+
+
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     """Read a small control file (a manifest), or None when it is absent."""
-    if not path_exists(spark, path):
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
         return None
-    rows = spark.read.text(path, wholetext=True).collect()
-    return rows[0][0] if rows else ""
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small control file atomically enough for a single writer."""
-    p, fs = _hadoop_path(spark, path)
-    out = fs.create(p, True)
+    """Write a small control file under a temporary name, then rename it, so that it is never half written."""
+    jvm = spark.sparkContext._jvm
+    part, fs = _hadoop_path(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(part, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(part.toUri(),
+                                                                  spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(part, jvm.org.apache.hadoop.fs.Path(path), options)
+
+
+def clear_leftovers(spark: SparkSession, database: str, table: str) -> None:
+    """Remove files that a killed write left where a table of a run's own database is to be created."""
+    location = spark.catalog.getDatabase(database).locationUri
+    own, _ = _hadoop_path(spark, f"{work_root(spark)}/{database}/_db")
+    if own.toUri().getPath() == _hadoop_path(spark, location)[0].toUri().getPath():
+        p, fs = _hadoop_path(spark, f"{location}/{table.lower()}")
+        fs.delete(p, True)
 
 
 class Run:

@@ -1,9 +1,12 @@
 """Parallel extraction of a whole source table in ranges of its first key.
 
-Bounds come from one MIN/MAX query. With ``n`` splits the width is
-``floor((hi - lo) / n)`` (at least 1); split ``i`` covers ``[lo + i*w, lo + (i+1)*w)``
-and the last split ends at ``hi`` inclusive. Rows whose key is null form one more
-split when asked, so no row is lost. Against a database each split is its own
+Bounds come from one MIN/MAX query, in the key's own type. With ``n`` splits of
+an integer key the width is ``floor((hi - lo) / n)`` (at least 1); split ``i``
+covers ``[lo + i*w, lo + (i+1)*w)`` and the last split ends at ``hi`` inclusive.
+When reading, the first and the last split are open, so no row outside the bounds
+is lost. Decimal, date and timestamp keys are split alike; a text key is one
+range, as databases order text each in their own way. Rows whose key is null form
+one more split when asked. Against a database each split is its own
 JDBC partition, a range query the database answers from its key index. A table
 Spark reads itself is scanned once, with each row's split computed from its
 key: separate range scans would read unsorted files once per split.
@@ -11,6 +14,8 @@ key: separate range scans would read unsorted files once per split.
 
 from __future__ import annotations
 
+import datetime as dt
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,28 +25,39 @@ from pyspark.sql import functions as F
 from strata.operators.partitions import q
 
 
+def literal(value) -> str:
+    """A bound as SQL that Spark and databases read alike."""
+    if isinstance(value, dt.datetime):
+        return f"TIMESTAMP '{value}'"
+    return f"DATE '{value}'" if isinstance(value, dt.date) else str(value)
+
+
 @dataclass(frozen=True)
 class Split:
     split_no: int
-    lower: int | None
-    upper: int | None
+    lower: object = None
+    upper: object = None
+    first: bool = False
     last: bool = False
 
     def predicate(self, col: str) -> str:
         """SQL predicate selecting this split's rows (also sent to a database)."""
-        if self.lower is None:
+        if not self.first and self.lower is None:
             return f"{col} IS NULL"
-        op = "<=" if self.last else "<"
-        return f"{col} >= {self.lower} AND {col} {op} {self.upper}"
+        ends = ([] if self.first else [f"{col} >= {literal(self.lower)}"]) + (
+            [] if self.last else [f"{col} < {literal(self.upper)}"])
+        return " AND ".join(ends) or f"{col} IS NOT NULL"
 
 
-def split_ranges(lo: int, hi: int, n: int = 4) -> list[Split]:
-    """The ``n`` key ranges between ``lo`` and ``hi``."""
-    w = max((hi - lo) // n, 1)
-    return [
-        Split(i, lo + i * w, hi if i == n - 1 else lo + (i + 1) * w, last=(i == n - 1))
-        for i in range(n)
-    ]
+def split_ranges(lo, hi, n: int = 4) -> list[Split]:
+    """The ``n`` key ranges between ``lo`` and ``hi``; one for text."""
+    if isinstance(lo, (str, bytes, bytearray, bool)):
+        return [Split(0, lo, hi, first=True, last=True)]
+    if isinstance(lo, float) and not math.isfinite(hi - lo):
+        return [Split(0, lo, hi, first=True, last=True)]
+    w = max((hi - lo) // n, 1) if isinstance(lo, int) else (hi - lo) / n
+    return [Split(i, lo + i * w, hi if i == n - 1 else lo + (i + 1) * w, first=i == 0, last=i == n - 1)
+            for i in range(n)]
 
 
 class TableSource:
@@ -88,7 +104,7 @@ class JdbcSource:
 
     def bounds(self, col: str) -> tuple[int | None, int | None]:
         r = self._query(f"SELECT MIN({col}) AS lo, MAX({col}) AS hi FROM {self.name}").first()
-        return (None if r[0] is None else int(r[0])), (None if r[1] is None else int(r[1]))
+        return r[0], r[1]
 
     def read(self, splits: list[Split], col: str, tag: str | None = None) -> DataFrame:
         """One JDBC partition per split, read in parallel by the executors."""
@@ -109,7 +125,7 @@ class JdbcSource:
 
 def plan_splits(source, col: str, n: int = 4, null_split: bool = True) -> list[Split]:
     lo, hi = source.bounds(col)
-    splits = split_ranges(int(lo), int(hi), n) if lo is not None else []
+    splits = split_ranges(lo, hi, n) if lo is not None else []
     if null_split:
         splits.append(Split(len(splits), None, None))
     return splits
@@ -124,9 +140,11 @@ def split_range_report(source, col: str, n: int = 4) -> DataFrame:
     """One row per key range: split_no, lower_bound, upper_bound, n_rows (0 when empty)."""
     spark = source.spark
     lo, hi = source.bounds(col)
+    if lo is not None and not isinstance(lo, int):
+        raise ValueError(f"{col} is not an integer key, whose ranges this reports")
     if lo is None:
         return spark.createDataFrame([], "split_no int, lower_bound bigint, upper_bound bigint, n_rows bigint")
-    splits = split_ranges(int(lo), int(hi), n)
+    splits = split_ranges(lo, hi, n)
     counts = source.read(splits, col, tag="split_no").groupBy("split_no").agg(F.count(F.lit(1)).alias("n_rows"))
     frame = spark.createDataFrame([(s.split_no, s.lower, s.upper) for s in splits],
                                   "split_no int, lower_bound bigint, upper_bound bigint")

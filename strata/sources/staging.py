@@ -12,9 +12,3 @@ def parquet_dir_scan(spark: SparkSession, path: str) -> DataFrame:
     Column names keep their stored case; nothing is cast or cleaned.
     """
     return spark.read.parquet(path)
-
-
-def write_staging(df: DataFrame, path: str) -> DataFrame:
-    """Replace a staging directory with ``df`` (never appends) and return it read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)

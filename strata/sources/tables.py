@@ -9,14 +9,13 @@ rows, never the whole table.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.partitions import q
 from strata.operators.schema import align_null_fill
+from strata.runs import clear_leftovers
 
 
 def split_name(table: str) -> tuple[str | None, str]:
@@ -59,6 +58,9 @@ def replace_table(spark: SparkSession, table: str, df: DataFrame, partitions: li
     Partition columns must be the last columns of ``df``, in order.
     """
     spark.sql(f"DROP TABLE IF EXISTS {table}")
+    database, name = split_name(table)
+    if database:
+        clear_leftovers(spark, database, name)
     writer = rebalanced(df, partitions).write.format(fmt).option("partitionOverwriteMode", "dynamic")
     if partitions:
         writer = writer.partitionBy(*partitions)
@@ -74,7 +76,8 @@ def replace_external_table(spark: SparkSession, table: str, df: DataFrame, parti
     there are replaced rather than read again by the new table.
     """
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    writer = rebalanced(df, partitions).write.mode("overwrite").format(fmt)
+    writer = rebalanced(df, partitions).write.mode("overwrite").format(fmt) \
+        .option("partitionOverwriteMode", "static")  # whatever the session asks for
     if partitions:
         writer = writer.partitionBy(*partitions)
     writer.save(location)
@@ -96,31 +99,17 @@ def append_rows(spark: SparkSession, table: str, df: DataFrame) -> None:
     rebalanced(aligned, partition_columns(spark, table)).write.insertInto(table)
 
 
-@contextmanager
-def dynamic_overwrite(spark: SparkSession):
-    """Session-level dynamic partition overwrite, restored afterwards.
+def overwrite_partitions(spark: SparkSession, table: str, df: DataFrame) -> None:
+    """Replace the partitions that ``df``'s rows fall in; all others stay as they are.
 
-    The writer option is ignored by ``insertInto``, which would otherwise wipe
-    every partition of the table, so the session setting is used as well.
+    The table itself must ask for this (as those created here do): on any other
+    table the same write would replace every partition.
     """
-    key = "spark.sql.sources.partitionOverwriteMode"
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
-
-
-def overwrite_partitions(spark: SparkSession, table: str, df: DataFrame) -> None:
-    """Replace the partitions that ``df``'s rows fall in; all others stay as they are."""
-    target = spark.table(table)
-    aligned = align_null_fill(df, target.schema)
-    with dynamic_overwrite(spark):
-        rebalanced(aligned, partition_columns(spark, table)).write.insertInto(table, overwrite=True)
+    stored = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Storage Properties'").first()
+    if not stored or "partitionoverwritemode=dynamic" not in stored["data_type"].lower():
+        raise ValueError(f"{table} lacks the option partitionOverwriteMode=dynamic")
+    aligned = align_null_fill(df, spark.table(table).schema)
+    rebalanced(aligned, partition_columns(spark, table)).write.insertInto(table, overwrite=True)
 
 
 def sql_literal(value, dt: T.DataType) -> str:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from strata.operators.schema import align_null_fill
 from strata.plans.delete import delete_by_keys
 from strata.plans.export import export_dir
-from strata.runs import Run
+from strata.runs import Run, list_files
 
 
 def _reader(spark: SparkSession, schema: T.StructType, folder: str, files_per_batch: int | None):
@@ -40,15 +40,30 @@ def _run(writer, available_now: bool = True):
     return q
 
 
+def refuse_unaligned_files(spark: SparkSession, folder: str, schema: T.StructType, partitions: list[str]) -> None:
+    """Raise if a Parquet file in ``folder`` lacks a partition column or has another type for a column of ``schema``."""
+    declared = {f.name.lower(): f.dataType for f in schema.fields}
+    for path in list_files(spark, folder, ".parquet"):
+        own = {f.name.lower(): f.dataType for f in spark.read.parquet(path).schema.fields}
+        absent = [p for p in partitions if p.lower() in declared and p.lower() not in own]
+        clashing = [c for c, kind in own.items() if c in declared and declared[c] != kind]
+        if absent or clashing:
+            raise ValueError(f"{path} cannot be aligned: lacks {absent}, has another type for {clashing}")
+
+
 def stream_load(spark: SparkSession, sources: list[tuple[str, T.StructType]], table_schema: T.StructType,
                 partitions: list[str], out: str, checkpoint: str, files_per_batch: int | None = None,
                 available_now: bool = True):
     """Append landing files of several differently shaped extracts into one partitioned
     Parquet table at ``out``, aligned by name to ``table_schema``.
 
-    Each source's schema is fixed at start and checked against the table's, so a
-    source that cannot be aligned is refused before any row is written.
+    Each source's schema is fixed at start and checked against the table's, and so
+    are the columns of every file that has landed by then: a file that cannot be
+    aligned is refused before any row is written. A stream that is to catch such
+    files while it runs is best restarted with ``available_now`` at short intervals.
     """
+    for folder, schema in sources:
+        refuse_unaligned_files(spark, folder, schema, partitions)
     streams = [align_null_fill(_reader(spark, schema, folder, files_per_batch), table_schema)
                for folder, schema in sources]
     stacked = reduce(DataFrame.unionAll, streams)
@@ -80,11 +95,14 @@ def stream_key_set_deletes(spark: SparkSession, folder: str, schema: T.StructTyp
     store = run.path("requests")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/epoch={batch_id}")
+        # By key set, so that only the touched sets are read back.
+        batch.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(batch_col) \
+            .parquet(f"{store}/epoch={batch_id}")
         touched = [r[0] for r in batch.select(batch_col).distinct().collect()]
         if not touched:
             return
-        received = spark.read.schema(schema).parquet(store).where(F.col(batch_col).isin(touched))
+        received = (spark.read.schema(schema).parquet(store).where(F.col(batch_col).isin(touched))
+                    .select(schema.fieldNames()))
         delete_by_keys(spark, table, received, keys, partitions, batch_col, run=run, job=f"stream_epoch_{batch_id}")
 
     w = _reader(spark, schema, folder, files_per_batch).writeStream.foreachBatch(apply) \

@@ -24,7 +24,8 @@ def test_zero_dates(spark):
 
 
 def test_split_ranges_cover_every_row_once(spark):
-    assert split_ranges(0, 10, 4) == [Split(0, 0, 2), Split(1, 2, 4), Split(2, 4, 6), Split(3, 6, 10, True)]
+    assert split_ranges(0, 10, 4) == [Split(0, 0, 2, first=True), Split(1, 2, 4), Split(2, 4, 6),
+                                      Split(3, 6, 10, last=True)]
     assert [s.lower for s in split_ranges(5, 6, 4)] == [5, 6, 7, 8]
     df = spark.createDataFrame([(i,) for i in [1, 2, 3, 7, 7, 100]] + [(None,)], "k bigint")
     src = TableSource(df)
