@@ -53,12 +53,12 @@ def host_reputation(labelled: DataFrame, strength: float = 20.0, z: float = 1.64
     """host, pages, bad_pages, bad_rate (posterior mean), bad_low (its lower bound) from rows (url, bad boolean).
 
     `strength` is the number of pages each prior counts as; `z` standard
-    deviations below the mean lies the bound. Rows with a null `bad` count as
-    unlabelled; urls without a host form one host of their own, the empty one.
+    deviations below the mean lies the bound. Rows with a null `bad` or a url
+    without a host are left out.
     """
     host = url_host(F.col("url"))
     by_host = (labelled.where("bad IS NOT NULL").select(host.alias("host"), F.col("bad").cast("long").alias("bad"))
-               .groupBy("host").agg(F.count("*").alias("pages"), F.sum("bad").alias("bad_pages")))
+               .where("host <> ''").groupBy("host").agg(F.count("*").alias("pages"), F.sum("bad").alias("bad_pages")))
     whole = by_host.agg(F.sum("pages"), F.sum("bad_pages")).first()
     prior = F.lit(whole[1] / whole[0] if whole[0] else 0.0)
     shrunk = lambda b, n, prior: (b + strength * prior) / (n + strength)
