@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,7 +41,7 @@ def merge_ranks(spec: dict) -> dict[bytes, int]:
 
 
 class Encoder:
-    """Token ids of a text, as little-endian 32-bit integers.
+    """Token ids of a text, as unsigned 32-bit integers.
 
     A merger built from the tokenizer's own vocabulary does the work, several
     times as fast; texts with a special token's string go to the tokenizer itself.
@@ -57,13 +56,13 @@ class Encoder:
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.merger = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=merge_ranks(spec), special_tokens={})
 
-    def encode(self, text: str | None) -> bytes:
+    def encode(self, text: str | None) -> np.ndarray:
         text = text or ""
         if any(s in text for s in self.special):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         else:
             ids = self.merger.encode_ordinary(text)
-        return array("I", ids).tobytes()
+        return np.array(ids, np.uint32)
 
 
 def hilbert_keys(points: np.ndarray) -> np.ndarray:
@@ -98,15 +97,17 @@ def parts_of(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.Da
 
 def _place(tokenizer: str, end: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, last = Encoder(tokenizer), np.array([end], "<u4").tobytes()
+        encoder = Encoder(tokenizer)
+        narrow = max(encoder.tokenizer.get_vocab_size(), end + 1) <= 1 << 16
         axes = np.random.default_rng(3).normal(0, 1, (1 << 12, DIMENSIONS)).astype(np.float32)
         for docs in parts_of(batches):
-            ids = [encoder.encode(t) + last for t in docs["text"]]
+            ids = [np.append(encoder.encode(t), np.uint32(end)) for t in docs["text"]]
             means = np.empty((len(ids), DIMENSIONS))
             for i, x in enumerate(ids):
-                means[i] = axes[np.frombuffer(x, "<u4") * np.uint32(0x9E3779B1) >> np.uint32(20)].mean(0)
+                means[i] = axes[x * np.uint32(0x9E3779B1) >> np.uint32(20)].mean(0)
             scaled = np.clip((means + 1) / 2, 0, 1) * ((1 << LEVELS) - 1)
-            yield pd.DataFrame({"place": hilbert_keys(scaled), "doc_id": docs["doc_id"].array, "ids": ids})
+            yield pd.DataFrame({"place": hilbert_keys(scaled), "doc_id": docs["doc_id"].array, "narrow": narrow,
+                                "ids": [x.astype("<u2" if narrow else "<u4").tobytes() for x in ids]})
 
     return run
 
@@ -142,9 +143,9 @@ def _pack(length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number, open_pieces, waiting = TaskContext.get().partitionId() << 40, [], 0
         for docs in parts_of(batches):
-            for document, raw in zip(docs["doc_id"].astype(object).where(docs["doc_id"].notna(), None), docs["ids"],
-                                     strict=True):
-                ids = np.frombuffer(raw, "<u4")
+            named = docs["doc_id"].astype(object).where(docs["doc_id"].notna(), None)
+            for document, narrow, raw in zip(named, docs["narrow"], docs["ids"], strict=True):
+                ids = np.frombuffer(raw, "<u2" if narrow else "<u4").astype("<u4")
                 open_pieces.append((document, 0, ids, len(ids)))
                 waiting += len(ids)
             full = waiting // length
@@ -168,6 +169,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end: int
     two as length.
     """
     named = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    placed = saved(named.mapInPandas(_place(tokenizer, end), "place long, doc_id long, ids binary"))
+    placed = saved(named.mapInPandas(_place(tokenizer, end), "place long, doc_id long, narrow boolean, ids binary"))
     return (placed.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id", "ids")
-            .select("doc_id", "ids").mapInPandas(_pack(length), PIECES))
+            .select("doc_id", "narrow", "ids").mapInPandas(_pack(length), PIECES))
