@@ -11,15 +11,22 @@ count stays below the bound from their sizes are discarded.
 Groups of any size stay cheap: a block first compares its members with one
 pivot. Only blocks that still hold members of different groups then compare
 members across those groups, which makes the result exact.
+
+Every set also has a short sketch: for each of 256 buckets, whether it holds an
+odd number of the set's n-grams. Two sets differ in at least as many n-grams as
+their sketches differ in bits, so most pairs that cannot link are discarded
+without a look at their n-grams, and none that can.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
@@ -31,6 +38,8 @@ from strata.llm.scratch import saved
 SPARE = 2
 #: Sets to compare are looked up through a broadcast of their ids up to this many, and through a shuffle beyond.
 BROADCAST_IDS = 2_000_000
+#: Columns of a set's sketch, 64 bits each.
+SKETCH = ("odd0", "odd1", "odd2", "odd3")
 
 
 def ngram_set(text: str | None, n: int) -> np.ndarray:
@@ -71,15 +80,32 @@ def band_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
+def set_hash(grams: np.ndarray) -> int:
+    """One number for the whole set."""
+    return int(mix(mix(grams).sum(keepdims=True)).astype(np.int64)[0])
+
+
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """For each of 256 buckets, a bit that tells whether it holds an odd number of n-grams; as four longs."""
+    counts = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=64 * len(SKETCH))
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def _may_link(percent: int) -> Column:
+    """Whether sizes and sketches of sets a and b (columns ending in _a and _b) leave room for a link."""
+    differ = reduce(operator.add, [F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH])
+    return ((F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
+            & (differ * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)))
+
+
 def _describe(n: int, percent: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs in batches:
             rows = []
             for doc, text in zip(docs["id"], docs["text"], strict=True):
                 grams = ngram_set(text, n)
-                rows.append((doc, len(grams), int(mix(mix(grams).sum(keepdims=True)).astype(np.int64)[0]),
-                             band_keys(grams, percent).tobytes()))
-            yield pd.DataFrame(rows, columns=["id", "size", "set_id", "keys"])
+                rows.append((doc, len(grams), set_hash(grams), band_keys(grams, percent).tobytes(), *sketch(grams)))
+            yield pd.DataFrame(rows, columns=["id", "size", "set_id", "keys", *SKETCH])
 
     return run
 
@@ -132,11 +158,19 @@ def _pair_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"a": a, "b": b})
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets overlap enough."""
-    side = lambda c: sets.select(F.col("set_id").alias(c), F.col("size").alias(f"{c}_size"),
-                                 F.col("grams").alias(f"{c}_grams"))
-    near = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
+def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets overlap enough; sets tells which document holds the text of each set."""
+    pairs = saved(pairs)
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    chosen = saved(sets.join(ends, "set_id", "left_semi").select("id", "set_id"))
+    if chosen.count() <= BROADCAST_IDS:
+        chosen = F.broadcast(chosen)
+
+    def grams_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            grams = [ngram_set(text, n) for text in rows["text"]]
+            same = [set_hash(g) == s for g, s in zip(grams, rows["set_id"], strict=True)]  # an id may repeat
+            yield pd.DataFrame({"set_id": rows["set_id"], "grams": [g.tobytes() for g in grams]})[same]
 
     def overlaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -148,7 +182,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(both) - common))
             yield rows.loc[keep, ["a", "b"]]
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(near).mapInPandas(overlaps, "a long, b long")
+    grams = saved(docs.join(chosen, "id").select("set_id", "text")
+                  .mapInPandas(grams_of, "set_id long, grams binary"))
+    side = lambda c: grams.select(F.col("set_id").alias(c), F.col("grams").alias(f"{c}_grams"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(overlaps, "a long, b long")
 
 
 def link_documents(docs: DataFrame, n: int = 3, percent: int = 90, id_col: str = "doc_id",
@@ -163,41 +200,35 @@ def link_documents(docs: DataFrame, n: int = 3, percent: int = 90, id_col: str =
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = saved(docs.mapInPandas(_describe(n, percent), "id long, size long, set_id long, keys binary"))
+    described = saved(docs.mapInPandas(_describe(n, percent), "id long, size long, set_id long, keys binary, "
+                                       + ", ".join(f"{c} long" for c in SKETCH)))
 
     blocks = max(64, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     candidates = saved(
         described.select("set_id", "keys").mapInPandas(_to_blocks(blocks), "block long, keys binary, a binary, b binary")
         .repartition("block").mapInPandas(_pair_blocks, "a long, b long").distinct())
     ends = candidates.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    chosen = saved(described.join(ends, "set_id").where("id IS NOT NULL")
-                   .groupBy("set_id").agg(F.min("id").alias("id"), F.first("size").alias("size")))
-    few = chosen.count() <= BROADCAST_IDS
-
-    def grams_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            yield rows[["set_id", "size"]].assign(grams=[ngram_set(t, n).tobytes() for t in rows["text"]])
-
-    sets = saved(docs.join(F.broadcast(chosen) if few else chosen, "id")
-                 .select("set_id", "size", "text").mapInPandas(grams_of, "set_id long, size long, grams binary"))
-    links = saved(_linked(candidates, sets, percent))
+    facts = ("size", *SKETCH)
+    sets = saved(described.join(ends, "set_id").where("id IS NOT NULL")
+                 .groupBy("set_id").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in facts]))
+    a, b = (sets.select(F.col("set_id").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in facts]) for s in "ab")
+    near = candidates.join(a, "a").join(b, "b").where(_may_link(percent)).select("a", "b")
+    links = saved(_linked(near, sets, docs, n, percent))
     groups = connected_components(links)
 
     # Blocks that still hold several groups: compare across the groups.
     long_keys = F.expr("transform(sequence(0, length(keys) div 8 - 1), i -> substring(keys, 8 * i + 1, 8))")
-    placed = (described.where("length(keys) > 0").join(ends, "set_id", "left_semi").dropDuplicates(["set_id"])
-              .join(groups, F.col("set_id") == F.col("node"), "left")
-              .select("set_id", "size", F.coalesce("label", "set_id").alias("group"), F.explode(long_keys).alias("key")))
-    placed = saved(placed)
+    placed = saved(described.where("length(keys) > 0").join(ends, "set_id", "left_semi").dropDuplicates(["set_id"])
+                   .join(groups, F.col("set_id") == F.col("node"), "left")
+                   .select("set_id", F.coalesce("label", "set_id").alias("group"), F.explode(long_keys).alias("key")))
     split = placed.groupBy("key").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo <> hi")
-    members = placed.join(split.select("key"), "key")
-    x, y = (members.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("set_id", "size", "group")]) for s in "xy")
-    near = F.least("size_x", "size_y") * 100 >= F.greatest("size_x", "size_y") * percent
-    across = (x.join(y, "key").where((F.col("group_x") < F.col("group_y")) & near)
-              .select(F.least("set_id_x", "set_id_y").alias("a"), F.greatest("set_id_x", "set_id_y").alias("b"))
+    members = placed.join(split.select("key"), "key").join(sets, "set_id")
+    a, b = (members.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("set_id", "group", *facts)]) for s in "ab")
+    across = (a.join(b, (a["key"] == b["key"]) & (F.col("group_a") < F.col("group_b")) & _may_link(percent))
+              .select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b"))
               .groupBy("a", "b").count().where(F.col("count") > SPARE)
               .join(candidates, ["a", "b"], "left_anti").select("a", "b"))
-    groups = connected_components(links.union(_linked(across, sets, percent)))
+    groups = connected_components(links.union(_linked(across, sets, docs, n, percent)))
 
     known = described.select("id", "size", "set_id").join(groups, F.col("set_id") == F.col("node"), "left")
     known = known.withColumn("group", F.when(F.col("size") > 0, F.coalesce("label", "set_id")))
