@@ -83,3 +83,15 @@ def surviving_rows(table: DataFrame, matches: DataFrame, keys: list[str], partit
     cols = match_columns(keys, partitions)
     m = matches.select(*[q(c) for c in cols]).distinct()
     return semi_join_tuples(table, m, cols, how="left_anti", strict=keys)
+
+
+def leftover_keys(requests: DataFrame, stores: dict[str, DataFrame], key: str, requested_at: str) -> DataFrame:
+    """Requested keys that still have rows in a store: (key, store, n_rows, first_requested_at).
+
+    Rows are counted per key before they meet the requests, so a key with very
+    many rows shuffles as few rows as any other. Null keys request nothing.
+    """
+    asked = requests.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(requested_at).alias("first_requested_at"))
+    held = [df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows")).withColumn("store", F.lit(name))
+            for name, df in stores.items()]
+    return reduce(DataFrame.unionByName, held).join(asked, key).select(key, "store", "n_rows", "first_requested_at")

@@ -184,3 +184,24 @@ def schema_listing(spark: SparkSession, named: list[tuple[str, T.StructType]], p
         rows,
         "source string, position int, raw_name string, column_name string, data_type string, is_partition boolean",
     )
+
+
+def schema_drift(spark: SparkSession, named: list[tuple[str, T.StructType]], table: T.StructType) -> DataFrame:
+    """How the columns of new extracts differ from a table's, to look at before a reload.
+
+    One row per column of each named extract: ``added`` if the table lacks it,
+    ``same`` if a load would store it in the table's type, else ``retyped``. A
+    table column that no extract has gives one row without a source, ``dropped``.
+    """
+    old = {f.name.lower(): f.dataType for f in table.fields}
+    rows, found = [], set()
+    for source, schema in named:
+        for f in schema.fields:
+            name, was = f.name.lower(), old.get(f.name.lower())
+            fits = was is not None and (f.dataType == was or common_type([f.dataType, was]) == was)
+            rows.append((source, name, sql_name(f.dataType), None if was is None else sql_name(was),
+                         "added" if was is None else "same" if fits else "retyped"))
+            found.add(name)
+    rows += [(None, name, None, sql_name(was), "dropped") for name, was in old.items() if name not in found]
+    return spark.createDataFrame(
+        rows, "source string, column_name string, new_type string, table_type string, drift string")

@@ -90,6 +90,13 @@ def delete_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.anti_join_keys(keys, ids, ["user_id"])
 
 
+def erasure_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After the deletes ran: users whose deletion was requested but who still have rows, per store."""
+    stores = {"joint_table": delete_by_key_sets(spark, data_dir)}
+    stores |= {name: read_table(spark, data_dir, name) for name in ("outbound_users", "mirror_users")}
+    return K.leftover_keys(read_table(spark, data_dir, "delete_keys"), stores, "user_id", "requested_at")
+
+
 def delete_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per named partition tuple of the joint table: rows before, deleted, after, emptied."""
     return D.impact_report(joint_frame(spark, data_dir), read_table(spark, data_dir, "delete_keys"), JOINT_KEY,
@@ -218,3 +225,13 @@ DELETE_KEY_ORPHANS_SQL = f"""
 WITH t AS ({JOINT_TABLE_SQL})
 SELECT * FROM delete_keys k WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.user_id = k.user_id)
 """
+
+ERASURE_LEFTOVERS_SQL = f"""
+WITH kept AS ({DELETE_BY_KEY_SETS_SQL}),
+stores AS (SELECT user_id, 'joint_table' AS store FROM kept
+           UNION ALL SELECT user_id, 'outbound_users' FROM outbound_users
+           UNION ALL SELECT user_id, 'mirror_users' FROM mirror_users),
+asked AS (SELECT user_id, min(requested_at) AS first_requested_at FROM delete_keys GROUP BY user_id)
+SELECT user_id, store, count(*) AS n_rows, first_requested_at
+FROM stores JOIN asked USING (user_id) GROUP BY ALL
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.functions.dates import zero_dates_to_null as convert_zero_dates
 from strata.plans.imports import import_snapshot
@@ -33,6 +34,22 @@ def import_key_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return import_snapshot(spark, source, run.path("staging", "delete_keys"), "user_id", 4, run=run)
 
 
+def import_by_any_key_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot three tables split on a text, a timestamp and a decimal key; rows per key value of each snapshot."""
+    run = Run(spark)
+    keys = (("job_log", "job_name"), ("user_scores", "scored_at"), ("user_accounts", "credit_limit"))
+    counts = []
+    for i, (name, key) in enumerate(keys):
+        source = TableSource(read_table(spark, data_dir, name), name)
+        snapshot = import_snapshot(spark, source, run.path("staging", name), key, 4, run=run)
+        typed = [F.col(key) if i == j else F.lit(None) for j in range(3)]
+        counts.append(snapshot.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("source"), typed[0].cast("string").alias("text_key"),
+            typed[1].cast("timestamp_ntz").alias("time_key"), typed[2].cast("decimal(12,2)").alias("decimal_key"),
+            "n_rows"))
+    return counts[0].unionAll(counts[1]).unionAll(counts[2])
+
+
 def split_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounds and row count of each of the 4 user_id ranges user_accounts is read in."""
     return split_range_report(TableSource(read_table(spark, data_dir, "user_accounts")), "user_id", 4)
@@ -73,3 +90,11 @@ FROM user_accounts
 """
 
 IMPORT_KEY_SET_SQL = "SELECT * FROM delete_keys"
+
+IMPORT_BY_ANY_KEY_TYPE_SQL = """
+SELECT 'job_log' AS source, job_name AS text_key, NULL::TIMESTAMP AS time_key, NULL::DECIMAL(12,2) AS decimal_key,
+       count(*) AS n_rows
+FROM job_log GROUP BY job_name
+UNION ALL SELECT 'user_scores', NULL, scored_at, NULL, count(*) FROM user_scores GROUP BY scored_at
+UNION ALL SELECT 'user_accounts', NULL, NULL, credit_limit, count(*) FROM user_accounts GROUP BY credit_limit
+"""

@@ -26,6 +26,13 @@ def staging_schema_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return sch.schema_listing(spark, named, PARTITION_COLS)
 
 
+def load_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns that the next extracts add to the joint table, drop from it or store in another type."""
+    table = sch.plan_table([f.schema for f in joint_sources(spark, data_dir)], USER_PARTITIONS)
+    extracts = ("user_accounts_next", "user_profiles", "user_scores")
+    return sch.schema_drift(spark, [(n, read_table(spark, data_dir, n).schema) for n in extracts], table)
+
+
 def staging_dir_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user_profiles staging directory exactly as stored."""
     return parquet_dir_scan(spark, table_path(data_dir, "user_profiles"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import profile
-from strata.queries.common import PARTITION_COLS, USER_PARTITIONS, joint_frame, joint_sources
+from strata.operators.merge import newest_values
+from strata.queries.common import JOINT_TABLE_SQL, PARTITION_COLS, USER_PARTITIONS, joint_frame, joint_sources
 
 
 def partition_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +30,11 @@ def approx_distinct_users_per_partition(spark: SparkSession, data_dir: str) -> D
     return profile.distinct_estimate(joint_frame(spark, data_dir), "user_id", PARTITION_COLS)
 
 
+def merge_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current record per user: each column's newest value among the user's joint-table rows."""
+    return newest_values(joint_frame(spark, data_dir), "user_id", F.coalesce("last_login", "updated_at", "scored_at"))
+
+
 # Reference SQL over the source tables (registered as views under their names).
 JOINT_ROWS_SQL = """
 SELECT user_id, user_age, user_marital_status FROM user_accounts
@@ -51,3 +58,12 @@ SELECT user_id, count(*) AS n_rows,
                        user_age IS NULL, user_marital_status IS NULL)) AS n_partitions
 FROM j GROUP BY user_id HAVING count(*) > 1
 """
+
+MERGED_COLUMNS = ("user_name", "user_email", "user_city", "signup_date", "last_login", "credit_limit", "visits",
+                  "is_active", "profile_note", "phone", "avatar_digest", "updated_at", "user_score", "risk_band",
+                  "scored_at", "model_tag", "user_age", "user_marital_status")
+MERGE_USER_ROWS_SQL = f"""
+WITH j AS (SELECT *, coalesce(last_login, updated_at, scored_at, TIMESTAMP '0001-01-01') AS t FROM ({JOINT_TABLE_SQL}))
+SELECT user_id, {", ".join(f"(max({{'t': t, 'v': {c}}}) FILTER (WHERE {c} IS NOT NULL)).v AS {c}" for c in MERGED_COLUMNS)}
+FROM j GROUP BY user_id
+"""

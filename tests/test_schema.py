@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import types as T
 
-from strata.operators.schema import (SchemaConflict, align_null_fill, plan_table, precheck_frame,
+from strata.operators.schema import (SchemaConflict, align_null_fill, plan_table, precheck_frame, schema_drift,
                                      stack_for_table, union_by_name)
 from strata.functions.types import common_type
 
@@ -81,3 +81,13 @@ def test_align_refuses_narrowing(spark):
     wide = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.StringType())])
     out = align_null_fill(spark.createDataFrame([(1.5,)], "X float"), wide)
     assert out.schema == wide and out.first() == (1.5, None)
+
+
+def test_drift_of_new_extracts(spark):
+    struct = lambda ddl: T._parse_datatype_string(ddl)
+    table = struct("id bigint, name string, credit decimal(12,2), gone int")
+    new = [("a", struct("ID int, Name string, credit decimal(14,2), extra date")), ("b", struct("id string"))]
+    assert {tuple(r) for r in schema_drift(spark, new, table).collect()} == {
+        ("a", "id", "int", "bigint", "same"), ("a", "name", "string", "string", "same"),
+        ("a", "credit", "decimal(14,2)", "decimal(12,2)", "retyped"), ("a", "extra", "date", None, "added"),
+        ("b", "id", "string", "bigint", "retyped"), (None, "gone", None, "int", "dropped")}
