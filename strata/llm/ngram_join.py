@@ -226,8 +226,7 @@ def link_documents(docs: DataFrame, n: int = 3, percent: int = 90, id_col: str =
     a, b = (members.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("set_id", "group", *facts)]) for s in "ab")
     across = (a.join(b, (a["key"] == b["key"]) & (F.col("group_a") < F.col("group_b")) & _may_link(percent))
               .select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b"))
-              .groupBy("a", "b").count().where(F.col("count") > SPARE)
-              .join(candidates, ["a", "b"], "left_anti").select("a", "b"))
+              .distinct().join(candidates, ["a", "b"], "left_anti"))
     groups = connected_components(links.union(_linked(across, sets, docs, n, percent)))
 
     known = described.select("id", "size", "set_id").join(groups, F.col("set_id") == F.col("node"), "left")

@@ -99,6 +99,16 @@ def test_ngram_join_links_exactly(spark, percent):
     assert len(set(group)) < len(docs) - 40
 
 
+def test_ngram_join_links_short_texts_through_their_common_part(spark):
+    """Variants with one more word link to the text they extend (10 of 11 runs), not to each other (10 of 12)."""
+    docs, families = [], 60
+    for family in range(families):
+        text = " ".join(f"w{family}x{i}" for i in range(12))
+        docs += [text, *(f"{text} v{i}" for i in range(30))]
+    got = {r.doc_id: r.component_id for r in link_documents(frame(spark, docs)).collect()}
+    assert got == {i: i - i % 31 for i in range(31 * families)}
+
+
 def test_ngram_join_of_nothing(spark):
     assert link_documents(frame(spark, [], empty=True)).count() == 0
     odd = spark.createDataFrame([(None, "a b c d"), (2, "a b c d"), (2, "a b c d")], "doc_id long, text string")
