@@ -35,8 +35,8 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near-identical documents (nine tenths of their 3-word runs shared)."""
-    copies = saved(link_documents(docs).where("doc_id <> component_id").select("doc_id").distinct())
+    """Keep the smallest doc_id of each group of near-identical documents (four fifths of their 5-word runs shared)."""
+    copies = saved(link_documents(docs, n=5, percent=80).where("doc_id <> component_id").select("doc_id").distinct())
     if copies.count() <= BROADCAST_IDS:
         copies = F.broadcast(copies)
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from strata.llm import html_extraction, language_id, packing, pii, queries
 from strata.llm.decontamination import find_contamination
 from strata.llm.line_dedup import drop_boilerplate_lines
@@ -109,6 +110,14 @@ def test_ngram_join_links_short_texts_through_their_common_part(spark):
     assert got == {i: i - i % 31 for i in range(31 * families)}
 
 
+def test_one_of_each_group_of_near_copies_stays(spark):
+    """Two of 100 words changed: 86 of 106 five-word runs are shared, but only 92 of 104 three-word runs."""
+    words = [f"w{i}" for i in range(100)]
+    changed = [f"new{i}" if i in (30, 60) else w for i, w in enumerate(words)]
+    docs = frame(spark, [" ".join(words), " ".join(changed), " ".join(reversed(words))])
+    assert sorted(r.doc_id for r in keep_one_of_each_group(spark, docs, "").collect()) == [0, 2]
+
+
 def test_ngram_join_of_nothing(spark):
     assert link_documents(frame(spark, [], empty=True)).count() == 0
     odd = spark.createDataFrame([(None, "a b c d"), (2, "a b c d"), (2, "a b c d")], "doc_id long, text string")
