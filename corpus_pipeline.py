@@ -30,16 +30,24 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that are boilerplate on their source."""
-    cleaned = drop_boilerplate_lines(docs).withColumn("text", F.col("line_dedup.text"))
+    return _without_lines(docs, passage_words=None)
+
+
+def _without_lines(docs: DataFrame, **rules) -> DataFrame:
+    cleaned = drop_boilerplate_lines(docs, **rules).withColumn("text", F.col("line_dedup.text"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near-identical documents (four fifths of their 5-word runs shared)."""
+    """Keep the smallest doc_id of each group of near-identical documents (four fifths of their 5-word runs shared).
+
+    Long passages that the documents left have in common then stay in one of them. Dropped any earlier, they would
+    leave near copies too different to be found.
+    """
     copies = saved(link_documents(docs, n=5, percent=80).where("doc_id <> component_id").select("doc_id").distinct())
     if copies.count() <= BROADCAST_IDS:
         copies = F.broadcast(copies)
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return _without_lines(docs.join(copies, "doc_id", "left_anti").select(docs.columns), max_share=1)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Removal of boilerplate lines by how common they are on their own site."""
+"""Removal of boilerplate lines, common on their own site, and of long passages that other pages hold too."""
 
 from __future__ import annotations
 
@@ -12,12 +12,14 @@ BROADCAST_LINES = 1_000_000
 
 
 def drop_boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text", max_share: float = 0.02,
-                           min_pages: int = 5) -> DataFrame:
-    """docs with a struct column `line_dedup`: text without its site's boilerplate lines, and n_dropped.
+                           min_pages: int = 5, passage_words: int | None = 50) -> DataFrame:
+    """docs with a struct column `line_dedup`: text without boilerplate and repeated passages, and n_dropped.
 
     A line is boilerplate where more than `max_share` of the host's pages, and
     at least `min_pages`, contain it. Pages with the same text count as one,
-    so copies of a page do not condemn its lines. A page that would lose every
+    so copies of a page do not condemn its lines. A line of more than
+    `passage_words` words is a passage: of all pages that hold it, on any host,
+    one keeps it and the others lose it; None leaves passages alone. A page that would lose every
     word keeps its text: being a copy as a whole is for near-duplicate removal
     to judge. Rows without a host form one site; null texts stay null. Every row
     comes back once, and a column called `line_dedup` is replaced.
@@ -25,10 +27,13 @@ def drop_boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "t
     lines = F.split(F.col(text), "\n")
     worded = lambda x: x.rlike(r"[^\x20\x09-\x0D]")
     hashed = lambda x: F.xxhash64(F.rtrim(x))
+    n_words = lambda x: F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]+"))
+    long = lambda x: F.lit(False) if passage_words is None else n_words(x) > passage_words
     pages = (docs.where(F.col(text).isNotNull())
              .select(F.col(host).alias("host"), F.xxhash64(text).alias("page"),
-                     F.array_distinct(F.transform(F.filter(lines, worded), hashed)).alias("lines"))
-             .groupBy("host", "page").agg(F.first("lines").alias("lines")))
+                     F.array_distinct(F.transform(F.filter(lines, worded), hashed)).alias("lines"),
+                     F.array_distinct(F.transform(F.filter(lines, long), hashed)).alias("passages"))
+             .groupBy("host", "page").agg(F.first("lines").alias("lines"), F.first("passages").alias("passages")))
     pages = saved(pages)
     totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
     common = (pages.select("host", F.explode("lines").alias("line")).groupBy("host", "line").count()
@@ -41,11 +46,24 @@ def drop_boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "t
     sites = listed.select(F.struct("host", "boilerplate").alias("__site"))
     sites = F.broadcast(sites) if size <= BROADCAST_LINES else sites
 
-    kept = F.filter(lines, lambda x: ~(worded(x) & F.array_contains("__site.boilerplate", hashed(x))))
-    joined = docs.join(sites, F.col(host).eqNullSafe(F.col("__site.host")) & F.col("__site").isNotNull(), "left")
-    known = joined.withColumn("__kept", F.when(F.col("__site").isNotNull(), kept))
+    held = pages.select("page", F.explode("passages").alias("line"))
+    repeated = saved(held.groupBy("line").agg(F.min("page").alias("keeper"), F.max("page").alias("last"))
+                     .where("keeper <> last").select("line", "keeper"))
+    repeated = F.broadcast(repeated) if repeated.count() <= BROADCAST_LINES else repeated
+    losing = saved(held.join(repeated, "line").where("page <> keeper")
+                   .groupBy("page").agg(F.collect_set("line").alias("passages")))
+    size = losing.agg(F.sum(F.size("passages"))).first()[0] or 0
+    losing = losing.select(F.struct("page", "passages").alias("__page"))
+    losing = F.broadcast(losing) if size <= BROADCAST_LINES else losing
+
+    listed_in = lambda column, x: F.coalesce(F.array_contains(column, hashed(x)), F.lit(False))
+    kept = F.filter(lines, lambda x: ~(worded(x) & (listed_in("__site.boilerplate", x)
+                                                    | listed_in("__page.passages", x))))
+    joined = (docs.join(sites, F.col(host).eqNullSafe(F.col("__site.host")) & F.col("__site").isNotNull(), "left")
+              .join(losing, F.xxhash64(text) == F.col("__page.page"), "left"))
+    known = joined.withColumn("__kept", F.when(F.col("__site").isNotNull() | F.col("__page").isNotNull(), kept))
     some = F.coalesce(F.exists("__kept", worded), F.lit(False))
     return known.withColumn("line_dedup", F.struct(
         F.when(some, F.array_join("__kept", "\n")).otherwise(F.col(text)).alias("text"),
         F.when(some, F.size(lines) - F.size("__kept")).otherwise(0).cast("long").alias("n_dropped"),
-    )).drop("__site", "__kept")
+    )).drop("__site", "__page", "__kept")

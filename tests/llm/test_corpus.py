@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import keep_one_of_each_group
+from corpus_pipeline import drop_boilerplate, keep_one_of_each_group
 from strata.llm import html_extraction, language_id, packing, pii, queries
 from strata.llm.decontamination import find_contamination
 from strata.llm.line_dedup import drop_boilerplate_lines
@@ -249,3 +249,23 @@ def test_boilerplate_lines(spark):
     got = {r.doc_id: r.line_dedup.text for r in drop_boilerplate_lines(docs, max_share=0.3).collect()}
     assert got == {i: f"Body number {i}\n\nMore {i}" if i < 20 else t for i, t, _ in rows}
     assert drop_boilerplate_lines(docs.limit(0)).count() == 0
+
+
+def test_one_page_keeps_a_long_passage(spark):
+    passage, short = (" ".join(f"p{i}" for i in range(n)) for n in (51, 50))
+    rows = [(i, f"Own line {i}\n{passage} \n{short}", f"site{i}") for i in range(4)]
+    rows += [(10 + i, f"{passage}x\nA copied page", f"site{i}") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.line_dedup for r in drop_boilerplate_lines(docs).collect()}
+    assert sorted(got[i].n_dropped for i in range(4)) == [0, 1, 1, 1]
+    assert all(got[i].text == (t if not got[i].n_dropped else f"Own line {i}\n{short}") for i, t, _ in rows)
+
+
+def test_near_copies_go_before_their_common_passages(spark):
+    line = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    passage = line("p", 60)
+    rows = [f"{passage}\n{line('a', 99)} {end}" for end in ("one", "two")] + [f"{line('b', 90)}\n{passage}"]
+    docs = frame(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    got = keep_one_of_each_group(spark, drop_boilerplate(spark, docs, ""), "").collect()
+    assert sorted(r.doc_id for r in got) == [0, 2]
+    assert sum(passage in r.text for r in got) == 1 and all(r.n_chars == len(r.text) for r in got)
