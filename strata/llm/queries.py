@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.decontamination import find_contamination
+from strata.llm.hard_negatives import mine_hard_negatives
 from strata.llm.html_extraction import default_model, extract_main_text
 from strata.llm.language_id import identify_language, train_language
 from strata.llm.line_dedup import drop_boilerplate_lines
@@ -16,8 +17,10 @@ from strata.llm.packing import pack_documents
 from strata.llm.pii import KINDS, find_personal_data, train_spans
 from strata.llm.quality_classifier import score_quality, train_quality
 from strata.llm.quality_rules import judge_quality
+from strata.llm.token_counts import count_tokens
 from strata.llm.training import held_out
 from strata.llm.url_filters import UrlRule, host_reputation, judge_urls
+from strata.llm.whitening import fit_whitening, whiten
 
 URL_RULES = (UrlRule("net/", "block"), UrlRule("example.net/en/", "allow"), UrlRule("example.com/de/", "block"),
              UrlRule("org/fr/", "allow"))
@@ -121,3 +124,32 @@ def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     pages = read(spark, folder, "pages").select("page_id", "url", "html")
     return extract_main_text(pages, default_model()).select(
         "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it exceeds a context of 1024 tokens."""
+    counted = count_tokens(read(spark, folder, "documents").select("doc_id", "text"), byte_tokenizer())
+    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                          "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on the 16 strongest components of all distinct ones, scaled to unit variance.
+
+    `deviation` is null where the exact number does not fit a long.
+    """
+    rows = read(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(rows)
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    found = whiten(rows, model).select("vec_id", F.col("whitening.deviation").try_cast("long").alias("deviation"),
+                                       F.posexplode("whitening.whitened").alias("place", "whitened"))
+    return found.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                        "deviation", "whitened", F.get(explained, F.col("place")).alias("explained"),
+                        F.lit(model.identity_error).alias("identity_error"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Near embeddings of other labels for one row in a hundred; one label in seven is first moved on by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read(spark, folder, "embeddings").withColumn("label", label)
+    return mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
