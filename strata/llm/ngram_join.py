@@ -1,45 +1,38 @@
 """Exact n-gram Jaccard self-join of a corpus, reduced to groups of linked documents.
 
 The documents by n-grams incidence matrix is multiplied with its transpose in
-blocks. Two sets whose similarity reaches the bound differ in at most D
-n-grams, where D follows from their sizes. With the n-grams dealt into more
-than D bands, some band must hold the same n-grams in both sets, so only
-documents that agree on a whole band of columns can link. A band's hash is its
-block key; overlaps are counted only for pairs within a block, and pairs whose
-count stays below the bound from their sizes are discarded.
-
-Groups of any size stay cheap: a block first compares its members with one
-pivot. Only blocks that still hold members of different groups then compare
-members across those groups, which makes the result exact.
-
-Every set also has a short sketch: for each of 256 buckets, whether it holds an
-odd number of the set's n-grams. Two sets differ in at least as many n-grams as
-their sketches differ in bits, so most pairs that cannot link are discarded
-without a look at their n-grams, and none that can.
+blocks, and only where the product can reach the bound that follows from the
+sizes of two sets. Two sets that link differ in few n-grams, so under any order
+of all n-grams they share one of their first few. The order puts n-grams that
+are rare in the corpus first: passages that many documents share then bring
+only those documents together that hold little else.
+
+Groups of any size stay cheap: a block first multiplies one pivot row with its
+other rows. Only blocks that still hold several groups then compare rows across
+them, by sketches: for each bucket, whether it holds an odd number of the set's
+n-grams. Two sets differ in at least as many n-grams as their sketches differ in
+bits, so this discards most pairs that cannot link, and none that can.
 """
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.hashing import mix, word_runs, words_of
-from strata.llm.scratch import saved
+from strata.llm.scratch import Scratch
 
-#: Bands beyond D + 1. Two linked sets then agree on at least 1 + SPARE bands, so on a band that is not empty
-#: in both, unless more than SPARE bands are empty in each.
-SPARE = 2
-#: Sets to compare are looked up through a broadcast of their ids up to this many, and through a shuffle beyond.
-BROADCAST_IDS = 2_000_000
-#: Columns of a set's sketch, 64 bits each.
-SKETCH = ("odd0", "odd1", "odd2", "odd3")
+#: Small sides are broadcast up to this many rows, and joined through a shuffle beyond.
+BROADCAST_ROWS = 2_000_000
+#: Bits of the table of n-gram frequencies. A coarser table means more work, never another result.
+TABLE_BITS, TABLE_PARTS = 20, 16
+#: Rows of one block that meet in one task, and keys that one task pairs.
+TILE, KEYS_PER_BLOCK = 4096, 2_000_000
 
 
 def ngram_set(text: str | None, n: int) -> np.ndarray:
@@ -48,64 +41,69 @@ def ngram_set(text: str | None, n: int) -> np.ndarray:
     return np.unique(word_runs(words, min(n, len(words)))) if words else np.empty(0, np.uint64)
 
 
-def size_level(size: int, percent: int) -> tuple[int, int, int]:
-    """(level, its smallest size, its largest size); sets that can link lie in one level or in neighbouring ones."""
-    level, low = 0, 1
-    while (high := low * 100 // percent) < size:
-        level, low = level + 1, high + 1
-    return level, low, high
-
-
-def band_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Block keys of a set: its bands' hashes, for its own size level and for the one below."""
-    size = len(grams)
-    if not size:
-        return grams
-    level, low, high = size_level(size, percent)
-    keys = []
-    for at, top in ((level, high), (level - 1, low - 1)):
-        differ = (top + top * 100 // percent) * (100 - percent) // (100 + percent)
-        if top < 1 or not differ:
-            continue  # only equal sets can link
-        bands = differ + 1 + SPARE
-        band = (grams % np.uint64(bands)).astype(np.int64)
-        order = np.argsort(band, kind="stable")
-        starts = np.flatnonzero(np.diff(band[order], prepend=-1))
-        sums = np.add.reduceat(mix(grams[order]), starts)
-        full = band[order][starts]
-        if bands - len(full) > SPARE:
-            sums = np.concatenate([sums, np.zeros(bands - len(full), np.uint64)])
-            full = np.concatenate([full, np.setdiff1d(np.arange(bands), full)])
-        keys.append(mix(sums ^ mix((full + (at << 32)).astype(np.uint64))))
-    return np.concatenate(keys) if keys else np.empty(0, np.uint64)
-
-
 def set_hash(grams: np.ndarray) -> int:
     """One number for the whole set."""
     return int(mix(mix(grams).sum(keepdims=True)).astype(np.int64)[0])
 
 
+def bucket(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+
+
+def first_grams(grams: np.ndarray, table: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest n-grams of a set, so many that each set linked to it has one of them among its own."""
+    most = len(grams) - (percent * len(grams) + 99) // 100 + 1
+    return grams[np.lexsort((grams, table[bucket(grams)]))[:most]] if len(grams) else grams
+
+
 def sketch(grams: np.ndarray) -> np.ndarray:
-    """For each of 256 buckets, a bit that tells whether it holds an odd number of n-grams; as four longs."""
-    counts = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=64 * len(SKETCH))
-    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+    """For each of about as many buckets as n-grams, a bit that tells whether it holds an odd number of them.
 
+    The halves of a longer sketch, put together by exclusive or, are the sketch of half the length.
+    """
+    bits = max(512, 1 << (len(grams) - 1).bit_length())
+    counts = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8))
 
-def _may_link(percent: int) -> Column:
-    """Whether sizes and sketches of sets a and b (columns ending in _a and _b) leave room for a link."""
-    differ = reduce(operator.add, [F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH])
-    return ((F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
-            & (differ * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)))
 
+def _frequencies(docs: DataFrame, n: int) -> np.ndarray:
+    """How often the n-grams of each bucket occur in the corpus, as the fourth root of two's power; one byte each."""
+    part = (1 << TABLE_BITS) // TABLE_PARTS
 
-def _describe(n: int, percent: int):
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 << TABLE_BITS, np.int64)
+        for docs in batches:
+            for text in docs["text"]:
+                words = words_of(text)
+                if words:
+                    np.add.at(total, bucket(word_runs(words, min(n, len(words)))), 1)
+        small = np.minimum(total, 65535).astype("<u2").reshape(TABLE_PARTS, part)
+        yield pd.DataFrame({"part": range(TABLE_PARTS), "counts": [x.tobytes() for x in small]})
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for rows in batches:
+            for number, counts in zip(rows["part"], rows["counts"], strict=True):
+                sums[number] = sums.get(number, 0) + np.frombuffer(counts, "<u2").astype(np.int64)
+        levels = [np.rint(4 * np.log2(x + 1)).astype(np.uint8).tobytes() for x in sums.values()]
+        yield pd.DataFrame({"part": list(sums), "counts": levels})
+
+    table = np.zeros((TABLE_PARTS, part), np.uint8)
+    schema = "part int, counts binary"
+    for row in docs.mapInPandas(count, schema).repartition(TABLE_PARTS, "part").mapInPandas(add, schema).collect():
+        table[row.part] = np.frombuffer(row.counts, np.uint8)
+    return table.ravel()
+
+
+def _describe(n: int, percent: int, table: np.ndarray):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs in batches:
             rows = []
             for doc, text in zip(docs["id"], docs["text"], strict=True):
                 grams = ngram_set(text, n)
-                rows.append((doc, len(grams), set_hash(grams), band_keys(grams, percent).tobytes(), *sketch(grams)))
-            yield pd.DataFrame(rows, columns=["id", "size", "set_id", "keys", *SKETCH])
+                rows.append((doc, len(grams), set_hash(grams), first_grams(grams, table, percent).view(np.int64),
+                             sketch(grams).tobytes() if len(grams) else None))
+            yield pd.DataFrame(rows, columns=["id", "size", "set_id", "keys", "sketch"])
 
     return run
 
@@ -124,10 +122,11 @@ def _to_blocks(blocks: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs in batches:
             docs = docs.drop_duplicates("set_id")
-            keys = np.frombuffer(b"".join(docs["keys"]), np.uint64)
+            keys = np.concatenate([np.empty(0, np.int64), *docs["keys"]]).view(np.uint64)
             if not len(keys):
                 continue
-            sets = np.repeat(docs["set_id"].to_numpy(), docs["keys"].map(len).to_numpy() // 8)
+            sets = np.repeat(docs["set_id"].to_numpy(), docs["keys"].map(len).to_numpy())
+            keys = mix(keys)
             order = np.lexsort((sets, keys))
             keys, sets = keys[order], sets[order]
             starts, a, b = _pairs_with_pivot(keys, sets)
@@ -158,34 +157,122 @@ def _pair_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"a": a, "b": b})
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets overlap enough; sets tells which document holds the text of each set."""
-    pairs = saved(pairs)
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    chosen = saved(sets.join(ends, "set_id", "left_semi").select("id", "set_id"))
-    if chosen.count() <= BROADCAST_IDS:
-        chosen = F.broadcast(chosen)
+def _small(df: DataFrame) -> DataFrame:
+    """A saved table, to be broadcast if it is small."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def _multiply(percent: int):
+    """Rows sorted by block, each block's own row first: the overlaps of that row with the others, cut at the bound."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pivot, own = None, np.empty(0, np.uint64)
+        for rows in batches:
+            a, b = rows["a"].to_numpy(), rows["b"].to_numpy()
+            cuts = [*np.flatnonzero(np.diff(a) != 0) + 1, len(a)]
+            start, kept = 0, []
+            for end in cuts:
+                if a[start] == b[start]:
+                    pivot, own = a[start], np.frombuffer(rows["grams"].iloc[start], np.uint64)
+                grams = [np.frombuffer(g, np.uint64) for g in rows["grams"].iloc[start:end]]
+                sizes = np.array([len(g) for g in grams])
+                flat = np.concatenate(grams)
+                at = np.minimum(np.searchsorted(own, flat), len(own) - 1)
+                common = np.add.reduceat((own[at] == flat).astype(np.int64), np.cumsum(sizes) - sizes)
+                links = (100 * common >= percent * (len(own) + sizes - common)) & (b[start:end] != pivot)
+                kept.append(np.flatnonzero(links) + start)
+                start = end
+            yield rows.iloc[np.concatenate(kept)][["a", "b"]]
+
+    return run
 
+
+def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent: int, work: Scratch) -> DataFrame:
+    """The pairs (a, b) whose sets overlap enough; sets tells which document holds the text of each set.
+
+    A block is one row of the matrix with up to TILE others. Each row travels once per block.
+    """
     def grams_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             grams = [ngram_set(text, n) for text in rows["text"]]
             same = [set_hash(g) == s for g, s in zip(grams, rows["set_id"], strict=True)]  # an id may repeat
-            yield pd.DataFrame({"set_id": rows["set_id"], "grams": [g.tobytes() for g in grams]})[same]
+            yield pd.DataFrame({"b": rows["set_id"], "grams": [g.tobytes() for g in grams]})[same]
 
-    def overlaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    chosen = _small(work.saved(sets.join(ends, "set_id", "left_semi").select("id", "set_id")))
+    grams = work.saved(docs.join(chosen, "id").select("set_id", "text").mapInPandas(grams_of, "b long, grams binary"))
+    tiles = pairs.groupBy("a").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
+    others = pairs.join(tiles, "a").select("a", F.pmod(F.xxhash64("b"), "tiles").alias("tile"), "b")
+    own = tiles.select("a", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), F.col("a").alias("b"))
+    return (own.union(others).join(grams, "b").repartition("a", "tile")
+            .sortWithinPartitions("a", "tile", F.col("a") != F.col("b")).select("a", "b", "grams")
+            .mapInPandas(_multiply(percent), "a long, b long"))
+
+
+def _across(percent: int):
+    """Rows sorted by (key, cell): pairs of different groups in one cell that sizes and sketches leave room to link."""
+    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
+        cell = (rows["key"].to_numpy() != rows["key"].shift().to_numpy()) | (rows["cell"] != rows["cell"].shift()).to_numpy()
+        cell, words = np.cumsum(cell), rows["sketch"].map(len).to_numpy() // 8
+        group, size, sets = (rows[c].to_numpy() for c in ("group", "size", "set_id"))
+        found = []
+        for width in np.unique(words):
+            own = np.flatnonzero((words == width) | (words == 2 * width))  # sizes that link have no other widths
+            folded = np.empty((len(own), width), np.uint64)
+            for i, s in enumerate(rows["sketch"].iloc[own]):
+                s = np.frombuffer(s, np.uint64)
+                folded[i] = s if len(s) == width else s[:width] ^ s[width:]
+            c, g, z, single = cell[own], group[own], size[own], words[own] == width
+            for step in range(1, len(own)):
+                i = np.flatnonzero(c[step:] == c[:-step])
+                if not len(i):
+                    break
+                j = i + step
+                fit = (g[i] != g[j]) & (single[i] | single[j])
+                fit &= 100 * np.minimum(z[i], z[j]) >= percent * np.maximum(z[i], z[j])
+                i, j = i[fit], j[fit]
+                differ = np.bitwise_count(folded[i] ^ folded[j]).sum(1, dtype=np.int64)
+                fit = differ * (100 + percent) <= (z[i] + z[j]) * (100 - percent)
+                found.append(np.stack([sets[own[i[fit]]], sets[own[j[fit]]]], 1))
+        both = np.unique(np.sort(np.concatenate([np.empty((0, 2), np.int64), *found]), 1), axis=0)
+        return pd.DataFrame({"a": both[:, 0], "b": both[:, 1]})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
         for rows in batches:
-            keep = []
-            for x, y in zip(rows["a_grams"], rows["b_grams"], strict=True):
-                both = np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)])
-                both.sort(kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield rows.loc[keep, ["a", "b"]]
+            rows = rows if rest is None else pd.concat([rest, rows], ignore_index=True)
+            last = ((rows["key"] == rows["key"].iloc[-1]) & (rows["cell"] == rows["cell"].iloc[-1])).to_numpy()
+            rest = rows[last]
+            if not last.all():
+                yield pairs(rows[~last].reset_index(drop=True))
+        if rest is not None:
+            yield pairs(rest.reset_index(drop=True))
+
+    return run
 
-    grams = saved(docs.join(chosen, "id").select("set_id", "text")
-                  .mapInPandas(grams_of, "set_id long, grams binary"))
-    side = lambda c: grams.select(F.col("set_id").alias(c), F.col("grams").alias(f"{c}_grams"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(overlaps, "a long, b long")
+
+def _members(placed: DataFrame, work: Scratch) -> DataFrame:
+    """(key, cell, set_id, group) of the blocks that hold several groups; a large block is dealt out to many cells.
+
+    The members of its largest group need not meet each other, so they are dealt
+    into tiles of their own, and each meets every tile of the other members.
+    """
+    split = work.saved(placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                                 F.count("*").alias("n")).where("low <> high").select("key", "n"))
+    large = split.where(F.col("n") > TILE)
+    groups = placed.join(_small(work.saved(large)), "key").groupBy("key", "group").count()
+    largest = work.saved(groups.groupBy("key").agg(F.max_by("group", "count").alias("main"), F.max("count").alias("n_main")))
+    split = _small(work.saved(split.join(largest, "key", "left").select(
+        "key", "main", F.ceil(F.coalesce("n_main", F.lit(0)) / TILE).alias("mains"),
+        F.ceil((F.col("n") - F.coalesce("n_main", F.lit(0))) / TILE).alias("others"))))
+    is_main = F.coalesce(F.col("group") == F.col("main"), F.lit(False))
+    own = F.pmod(F.xxhash64("set_id"), F.when(is_main, F.col("mains")).otherwise(F.col("others")))
+    cell = lambda kind, i, j: F.concat_ws(",", F.lit(kind), i, j)
+    upto = lambda n: F.filter(F.sequence(F.lit(0).cast("long"), n), lambda i: i < n)
+    meets = F.when(is_main, F.transform(upto(F.col("others")), lambda j: cell("main", F.col("own"), j))).otherwise(F.concat(
+        F.transform(upto(F.col("mains")), lambda i: cell("main", i, F.col("own"))),
+        F.transform(upto(F.col("others")), lambda j: cell("other", F.least("own", j), F.greatest("own", j)))))
+    return (placed.join(split, "key").withColumn("own", own)
+            .select("key", F.explode(meets).alias("cell"), "set_id", "group"))
 
 
 def link_documents(docs: DataFrame, n: int = 3, percent: int = 90, id_col: str = "doc_id",
@@ -198,40 +285,37 @@ def link_documents(docs: DataFrame, n: int = 3, percent: int = 90, id_col: str =
     runs and link with nothing. Ids are integers; repeated ids count as copies
     of one document if their texts link, and a null id stays alone.
     """
-    spark = docs.sparkSession
+    work = Scratch(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = saved(docs.mapInPandas(_describe(n, percent), "id long, size long, set_id long, keys binary, "
-                                       + ", ".join(f"{c} long" for c in SKETCH)))
+    described = work.saved(docs.mapInPandas(_describe(n, percent, _frequencies(docs.select("text"), n)),
+                                            "id long, size long, set_id long, keys array<long>, sketch binary"))
 
-    blocks = max(64, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    candidates = saved(
+    n_keys = described.agg(F.sum(F.size("keys"))).first()[0] or 0
+    blocks = max(64, n_keys // KEYS_PER_BLOCK)
+    candidates = work.saved(
         described.select("set_id", "keys").mapInPandas(_to_blocks(blocks), "block long, keys binary, a binary, b binary")
-        .repartition("block").mapInPandas(_pair_blocks, "a long, b long").distinct())
+        .repartition(blocks, "block").mapInPandas(_pair_blocks, "a long, b long").distinct())
     ends = candidates.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    facts = ("size", *SKETCH)
-    sets = saved(described.join(ends, "set_id").where("id IS NOT NULL")
-                 .groupBy("set_id").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in facts]))
-    a, b = (sets.select(F.col("set_id").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in facts]) for s in "ab")
-    near = candidates.join(a, "a").join(b, "b").where(_may_link(percent)).select("a", "b")
-    links = saved(_linked(near, sets, docs, n, percent))
-    groups = connected_components(links)
+    sets = _small(work.saved(described.join(ends, "set_id", "left_semi").where("id IS NOT NULL").groupBy("set_id")
+                             .agg(F.min("id").alias("id"), F.first("size").alias("size"))))
+    a, b = (sets.select(F.col("set_id").alias(s), F.col("size").alias(f"size_{s}")) for s in "ab")
+    near = candidates.join(a, "a").join(b, "b").where(
+        F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent).select("a", "b")
+    links = work.saved(_linked(work.saved(near), sets, docs, n, percent, work))
+    groups = _small(connected_components(links))
 
     # Blocks that still hold several groups: compare across the groups.
-    long_keys = F.expr("transform(sequence(0, length(keys) div 8 - 1), i -> substring(keys, 8 * i + 1, 8))")
-    placed = saved(described.where("length(keys) > 0").join(ends, "set_id", "left_semi").dropDuplicates(["set_id"])
-                   .join(groups, F.col("set_id") == F.col("node"), "left")
-                   .select("set_id", F.coalesce("label", "set_id").alias("group"), F.explode(long_keys).alias("key")))
-    split = placed.groupBy("key").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo <> hi")
-    members = placed.join(split.select("key"), "key").join(sets, "set_id")
-    a, b = (members.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("set_id", "group", *facts)]) for s in "ab")
-    across = (a.join(b, (a["key"] == b["key"]) & (F.col("group_a") < F.col("group_b")) & _may_link(percent))
-              .select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b"))
-              .distinct().join(candidates, ["a", "b"], "left_anti"))
-    groups = connected_components(links.union(_linked(across, sets, docs, n, percent)))
+    firsts = described.join(sets.select("set_id", "id"), ["set_id", "id"])
+    placed = firsts.join(groups, F.col("set_id") == F.col("node"), "left").select(
+        "set_id", F.coalesce("label", "set_id").alias("group"), F.explode("keys").alias("key"))
+    members = _members(placed, work).join(firsts.select("set_id", "size", "sketch"), "set_id")
+    across = (members.repartition("key", "cell").sortWithinPartitions("key", "cell")
+              .mapInPandas(_across(percent), "a long, b long").distinct().join(candidates, ["a", "b"], "left_anti"))
+    groups = _small(connected_components(links.union(_linked(work.saved(across), sets, docs, n, percent, work))))
 
     known = described.select("id", "size", "set_id").join(groups, F.col("set_id") == F.col("node"), "left")
     known = known.withColumn("group", F.when(F.col("size") > 0, F.coalesce("label", "set_id")))
-    firsts = known.where("group IS NOT NULL").groupBy("group").agg(F.min("id").alias("first"))
-    return known.join(firsts, "group", "left").select(
+    smallest = known.where("group IS NOT NULL").groupBy("group").agg(F.min("id").alias("first"))
+    return work.finish(known.join(smallest, "group", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
-        F.when(F.col("id").isNotNull(), F.coalesce("first", "id")).alias("component_id"))
+        F.when(F.col("id").isNotNull(), F.coalesce("first", "id")).alias("component_id")))
