@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("script style template noscript head svg math iframe object textarea select button".split())
+UNSEEN = frozenset("title script style template noscript head svg math iframe object textarea select button".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr br".split())
 #: Elements that end when another of the same row begins.
@@ -19,10 +19,20 @@ CLOSED_BY = {"p": frozenset("p h1 h2 h3 h4 h5 h6 div ul ol table section article
 NAME = re.compile(r"[a-z]+")
 
 
+#: Elements that can stand in a page's head; any other one begins the body, whether or not the head was closed.
+IN_HEAD = frozenset("head title base link meta script style noscript template".split())
+
+
 class _Blocks(HTMLParser):
+    """Keeps the open elements and, beside them, what each of their blocks needs to know, so depth costs nothing."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.places: dict[str, list[int]] = {}  # where each element's open tags stand
+        self.outer: list[int] = []  # where open tags stand that are not inline
+        self.unseen = 0
+        self.names: dict[str, int] = {}  # names of the open tags that are not inline, in order, with how often they occur
         self.text: list[str] = []
         self.linked = 0
         self.around: tuple[str, ...] = ()
@@ -33,35 +43,55 @@ class _Blocks(HTMLParser):
             self.blocks.append((text, self.linked, self.around))
         self.text, self.linked = [], 0
 
+    def enter(self, tag: str, names: tuple[str, ...]) -> None:
+        self.places.setdefault(tag, []).append(len(self.open))
+        self.unseen += tag in UNSEEN
+        if tag not in INLINE:
+            self.outer.append(len(self.open))
+            for name in names:
+                self.names[name] = self.names.get(name, 0) + 1
+        self.open.append((tag, names))
+
+    def leave(self, place: int) -> None:
+        """Close the element at this place and all inside it."""
+        while len(self.open) > place:
+            tag, names = self.open.pop()
+            self.places[tag].pop()
+            self.unseen -= tag in UNSEEN
+            if tag not in INLINE:
+                self.outer.pop()
+                for name in names:
+                    self.names[name] -= 1
+                    if not self.names[name]:
+                        del self.names[name]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD and self.places.get("head") and self.open[-1][0] == "head":
+            self.leave(self.places["head"][0])
         if tag == "br":
             self.text.append(" ")
         if tag not in INLINE:
             self.end_block()
-            for i in range(len(self.open) - 1, -1, -1):
-                if self.open[i][0] not in INLINE:
-                    if tag in CLOSED_BY.get(self.open[i][0], ()):
-                        del self.open[i:]
-                    break
+            if self.outer and tag in CLOSED_BY.get(self.open[self.outer[-1]][0], ()):
+                self.leave(self.outer[-1])
         if tag not in VOID:
             names = {f"{k}:{w}" for k, v in attrs if v and k in ("class", "id", "role") for w in NAME.findall(v.lower())}
-            self.open.append((tag, (f"in:{tag}", *sorted(x.partition(":")[2] for x in names))))
+            self.enter(tag, (f"in:{tag}", *sorted(x.partition(":")[2] for x in names)))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        if self.places.get(tag):
+            self.leave(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
-        tags = [t for t, _ in self.open]
-        if UNSEEN.isdisjoint(tags):
+        if self.places.get("head") and self.open[-1][0] == "head" and data.strip():
+            self.leave(self.places["head"][0])
+        if not self.unseen:
             if not self.text:
-                self.around = tuple(x for t, names in self.open if t not in INLINE for x in names)
+                self.around = tuple(self.names)
             self.text.append(data)
-            if "a" in tags:
+            if self.places.get("a"):
                 self.linked += len(data.strip())
 
 

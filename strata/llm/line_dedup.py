@@ -19,7 +19,8 @@ def drop_boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "t
     at least `min_pages`, contain it. Pages with the same text count as one,
     so copies of a page do not condemn its lines. A line of more than
     `passage_words` words is a passage: of all pages that hold it, on any host,
-    one keeps it and the others lose it; None leaves passages alone. A page that would lose every
+    one keeps it and the others lose it; None leaves passages alone. The page
+    that keeps it is one on whose host it is no boilerplate, if there is any. A page that would lose every
     word keeps its text: being a copy as a whole is for near-duplicate removal
     to judge. Rows without a host form one site; null texts stay null. Every row
     comes back once, and a column called `line_dedup` is replaced.
@@ -40,27 +41,34 @@ def drop_boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "t
               .where(F.col("count") >= min_pages))
     # At most (lines per page) / max_share lines of a host can pass, so a host's list is small.
     listed = saved(common.join(totals, common["host"].eqNullSafe(totals["host"])).drop(totals["host"])
-                   .where(F.col("count") > max_share * F.col("pages"))
-                   .groupBy("host").agg(F.collect_list("line").alias("boilerplate")))
-    size = listed.agg(F.sum(F.size("boilerplate"))).first()[0] or 0
-    sites = listed.select(F.struct("host", "boilerplate").alias("__site"))
+                   .where(F.col("count") > max_share * F.col("pages")).select("host", "line"))
+    size = listed.count()
+    sites = listed.groupBy("host").agg(F.collect_list("line").alias("boilerplate")).select(
+        F.struct("host", "boilerplate").alias("__site"))
     sites = F.broadcast(sites) if size <= BROADCAST_LINES else sites
 
-    held = pages.select("page", F.explode("passages").alias("line"))
-    repeated = saved(held.groupBy("line").agg(F.min("page").alias("keeper"), F.max("page").alias("last"))
-                     .where("keeper <> last").select("line", "keeper"))
+    held = pages.select("host", "page", F.explode("passages").alias("line"))
+    gone = listed.select(F.struct("host", "line").alias("gone"))
+    gone = F.broadcast(gone) if size <= BROADCAST_LINES else gone
+    held = saved(held.join(gone, (held["line"] == F.col("gone.line")) & held["host"].eqNullSafe(F.col("gone.host")), "left")
+                 .select("page", "line", F.col("gone").isNull().alias("free")))
+    repeated = saved(held.groupBy("line").agg(F.min(F.when(F.col("free"), F.col("page"))).alias("free_page"),
+                                              F.min("page").alias("first"), F.max("page").alias("last"))
+                     .where("first <> last OR free_page IS NULL")
+                     .select("line", F.coalesce("free_page", "first").alias("keeper"), F.expr("free_page IS NULL AS spared")))
     repeated = F.broadcast(repeated) if repeated.count() <= BROADCAST_LINES else repeated
-    losing = saved(held.join(repeated, "line").where("page <> keeper")
-                   .groupBy("page").agg(F.collect_set("line").alias("passages")))
-    size = losing.agg(F.sum(F.size("passages"))).first()[0] or 0
-    losing = losing.select(F.struct("page", "passages").alias("__page"))
-    losing = F.broadcast(losing) if size <= BROADCAST_LINES else losing
+    told = saved(held.join(repeated, "line").where("page <> keeper OR spared").groupBy("page").agg(
+        F.collect_set(F.expr("CASE WHEN page <> keeper THEN line END")).alias("passages"),
+        F.collect_set(F.expr("CASE WHEN page = keeper THEN line END")).alias("spared")))
+    size = told.agg(F.sum(F.size("passages") + F.size("spared"))).first()[0] or 0
+    told = told.select(F.struct("page", "passages", "spared").alias("__page"))
+    told = F.broadcast(told) if size <= BROADCAST_LINES else told
 
     listed_in = lambda column, x: F.coalesce(F.array_contains(column, hashed(x)), F.lit(False))
-    kept = F.filter(lines, lambda x: ~(worded(x) & (listed_in("__site.boilerplate", x)
-                                                    | listed_in("__page.passages", x))))
+    kept = F.filter(lines, lambda x: ~(worded(x) & ~listed_in("__page.spared", x) & (
+        listed_in("__site.boilerplate", x) | listed_in("__page.passages", x))))
     joined = (docs.join(sites, F.col(host).eqNullSafe(F.col("__site.host")) & F.col("__site").isNotNull(), "left")
-              .join(losing, F.xxhash64(text) == F.col("__page.page"), "left"))
+              .join(told, F.xxhash64(text) == F.col("__page.page"), "left"))
     known = joined.withColumn("__kept", F.when(F.col("__site").isNotNull() | F.col("__page").isNotNull(), kept))
     some = F.coalesce(F.exists("__kept", worded), F.lit(False))
     return known.withColumn("line_dedup", F.struct(

@@ -44,7 +44,7 @@ class Encoder:
     """Token ids of a text, as unsigned 32-bit integers.
 
     A merger built from the tokenizer's own vocabulary does the work, several
-    times as fast; texts with a special token's string go to the tokenizer itself.
+    times as fast; texts with a special token's string, or beyond the merger, go to the tokenizer itself.
     """
 
     def __init__(self, path: str):
@@ -58,11 +58,17 @@ class Encoder:
 
     def encode(self, text: str | None) -> np.ndarray:
         text = text or ""
-        if any(s in text for s in self.special):
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        else:
-            ids = self.merger.encode_ordinary(text)
-        return np.array(ids, np.uint32)
+        ids = None if any(s in text for s in self.special) else self.merged(text)
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids if ids is None else ids, np.uint32)
+
+    def merged(self, text: str) -> list[int] | None:
+        """The merger's ids; None for a text that it gives up on, such as one with a million spaces in a row."""
+        try:
+            return self.merger.encode_ordinary(text)
+        except BaseException as e:
+            if type(e).__name__ != "PanicException":
+                raise
+            return None
 
 
 def hilbert_keys(points: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from strata.llm.line_dedup import drop_boilerplate_lines
 from strata.llm.ngram_join import link_documents
 from strata.llm.quality_classifier import score_quality, train_quality
 from strata.llm.quality_rules import judge_quality
-from strata.llm.url_filters import UrlRule, host_reputation, judge_urls
+from strata.llm.url_filters import UrlRule, beta_bound, host_reputation, judge_urls
 
 DOCS = "doc_id long, text string, lang string, source string, quality string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -81,6 +81,50 @@ def test_url_rules_and_reputation(spark):
     assert judge_urls(pages, nothing).where("url_filter.verdict = 'allow'").count() == len(urls)
 
 
+def test_reputation_follows_the_evidence(spark):
+    """Half of all pages are bad, and hosts differ a lot; the estimates are recomputed host by host."""
+    pages = [(f"http://h{i}.{'dark' if i % 2 else 'fair'}{i % 6}.com/{k}", (k % 20 > 0) == (i % 2 > 0))
+             for i in range(60) for k in range(20)]
+    pages += [("http://single.fair0.com/", True), ("http://mild.dark1.com/", False), ("http://www.x.co.uk/", True)]
+    labelled = spark.createDataFrame(pages, "url string, bad boolean")
+    got = {(r.level, r.name): r for r in host_reputation(labelled).collect()}
+    assert {n for level, n in got if level == "suffix"} == {"com", "co.uk"} and ("domain", "x.co.uk") in got
+
+    def groups(key):
+        found = collections.defaultdict(lambda: [0, 0])
+        for url, bad in pages:
+            found[key(url.split("/")[2])][0] += 1
+            found[key(url.split("/")[2])][1] += bad
+        return found
+
+    suffix = lambda h: "co.uk" if h.endswith("co.uk") else "com"
+    domain = lambda h: h.partition(".")[2]
+    total = [len(pages), sum(b for _, b in pages)]
+    above, strength, expected = {"": (*total, 0.5)}, 1.0, {}
+    for level, key, parent in (("suffix", suffix, lambda n: ""), ("domain", domain, suffix), ("host", str, domain)):
+        found = groups(key)
+        own = {k: (above[parent(k)][1] - b + strength * above[parent(k)][2]) / (above[parent(k)][0] - n + strength)
+               for k, (n, b) in found.items()}
+        spread = sum((b - n * own[k]) ** 2 - n * own[k] * (1 - own[k]) for k, (n, b) in found.items())
+        alike = spread / sum(n * (n - 1) * own[k] * (1 - own[k]) for k, (n, b) in found.items())
+        strength = 1 / min(max(alike, 1e-6), 0.9) - 1
+        above = {k: (n, b, own[k]) for k, (n, b) in found.items()}
+        expected |= {(level, k): (b + strength * own[k]) / (n + strength) for k, (n, b) in found.items()}
+    for key, rate in expected.items():
+        assert abs(got[key].bad_rate - rate) < 1e-9 and got[key].bad_low <= rate
+    hosts = ["h1.dark1.com", "h0.fair0.com", "single.fair0.com", "new.dark1.com", "new.fair0.com"]
+    urls = spark.createDataFrame([(f"http://{h}/",) for h in hosts], "url string")
+    said = {r.url_filter.host: r.url_filter.verdict for r in judge_urls(urls, host_reputation(labelled)).collect()}
+    assert said == dict(zip(hosts, ["block", "allow", "allow", "block", "allow"], strict=True))
+
+
+def test_beta_bounds_leave_the_stated_share_below():
+    rng = np.random.default_rng(1)
+    for a, b in ((0.3, 0.4), (2, 1), (5, 90), (300, 700), (9000, 1000)):
+        low = beta_bound(np.array([float(a)]), np.array([float(b)]), 0.95)[0]
+        assert abs((rng.beta(a, b, 200_000) < low).mean() - 0.05) < 0.003
+
+
 @pytest.mark.parametrize("percent", [90, 80])
 def test_ngram_join_links_exactly(spark, percent):
     docs = texts(5, 260)
@@ -202,7 +246,7 @@ def test_personal_data(spark):
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
-    docs = [*texts(6, 60), "a   b  ", "<|endoftext|> x", "word " * 9000]
+    docs = [*texts(6, 60), "a   b  ", "<|endoftext|> x", "word " * 9000, *(c * 1_000_001 for c in " \n\t")]
     path = queries.byte_tokenizer()
     tokenizer = Tokenizer.from_file(path)
     pieces = packing.pack_documents(frame(spark, docs), path).collect()
@@ -236,9 +280,10 @@ def test_main_text(spark):
     assert right > 0.97 * total
     page = ("<head><title>t</title></head><nav><a href='/'>Home</a></nav><article><h1>A &amp; b</h1><p>First\n  line<b>s</b>."
             "<p>Second.<script>x()</script><div class=ad>Buy now.</div></article><footer>&copy; x</footer>")
-    pages = spark.createDataFrame([(page,), (None,), ("",), ("<p",)], "html string")
+    deep = "<div>" * 50_000 + page
+    pages = spark.createDataFrame([(page,), (None,), ("",), (page.replace("</head>", ""),), (deep,), ("<p",)], "html string")
     got = [r.main_text for r in html_extraction.extract_main_text(pages.coalesce(1), model).collect()]
-    assert got[:3] == ["A & b\nFirst lines.\nSecond.", "", ""]
+    assert got[:5] == ["A & b\nFirst lines.\nSecond.", "", "", got[0], got[0]]
 
 
 def test_boilerplate_lines(spark):
@@ -261,6 +306,18 @@ def test_one_page_keeps_a_long_passage(spark):
     assert all(got[i].text == (t if not got[i].n_dropped else f"Own line {i}\n{short}") for i, t, _ in rows)
 
 
+def test_every_long_passage_stays_somewhere(spark):
+    rng = random.Random(9)
+    passages = [" ".join(f"p{k}x{i}" for i in range(55)) for k in range(12)]
+    rows = [(i, "\n".join([f"Own line {i}", *rng.sample(passages, rng.randint(0, 4))]), rng.choice(["a", "a", "a", "b", None]))
+            for i in range(60)]
+    rows += [(100 + i, f"Only {i}\n{passages[0]}x", "c") for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = [r.line_dedup.text.split("\n") for r in drop_boilerplate_lines(docs, max_share=0.05).collect()]
+    for line in {x for _, t, _ in rows for x in t.split("\n")}:
+        assert sum(line in kept for kept in got) == 1
+
+
 def test_near_copies_go_before_their_common_passages(spark):
     line = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     passage = line("p", 60)
