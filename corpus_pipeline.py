@@ -42,7 +42,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Keep the smallest doc_id of each group of near-identical documents (four fifths of their 5-word runs shared).
 
     Long passages that the documents left have in common then stay in one of them. Dropped any earlier, they would
-    leave near copies too different to be found.
+    leave near copies too different to be found. Rows that share a doc_id stay or go together; rows without one stay.
     """
     copies = saved(link_documents(docs, n=5, percent=80).where("doc_id <> component_id").select("doc_id").distinct())
     if copies.count() <= BROADCAST_IDS:
