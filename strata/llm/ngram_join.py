@@ -5,7 +5,8 @@ blocks, and only where the product can reach the bound that follows from the
 sizes of two sets. Two sets that link differ in few n-grams, so under any order
 of all n-grams they share one of their first few. The order puts n-grams that
 are rare in the corpus first: passages that many documents share then bring
-only those documents together that hold little else.
+only those documents together that hold little else. Sets meet only others of
+like size.
 
 Groups of any size stay cheap: a block first multiplies one pivot row with its
 other rows. Only blocks that still hold several groups then compare rows across
@@ -32,7 +33,7 @@ BROADCAST_ROWS = 2_000_000
 #: Bits of the table of n-gram frequencies. A coarser table means more work, never another result.
 TABLE_BITS, TABLE_PARTS = 20, 16
 #: Rows of one block that meet in one task, and keys that one task pairs.
-TILE, KEYS_PER_BLOCK = 4096, 2_000_000
+TILE, KEYS_PER_BLOCK = 2048, 2_000_000
 
 
 def ngram_set(text: str | None, n: int) -> np.ndarray:
@@ -50,10 +51,31 @@ def bucket(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
-def first_grams(grams: np.ndarray, table: np.ndarray, percent: int) -> np.ndarray:
-    """The rarest n-grams of a set, so many that each set linked to it has one of them among its own."""
-    most = len(grams) - (percent * len(grams) + 99) // 100 + 1
-    return grams[np.lexsort((grams, table[bucket(grams)]))[:most]] if len(grams) else grams
+def size_level(size: int, percent: int) -> tuple[int, int]:
+    """(level, its smallest size); sets that can link lie in one level or in neighbouring ones."""
+    level, low = 0, 1
+    while (high := low * 100 // percent) < size:
+        level, low = level + 1, high + 1
+    return level, low
+
+
+def block_keys(grams: np.ndarray, table: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest n-grams of a set, so many that each set linked to it has one of them among its own.
+
+    They are marked with the set's size level, and with the level below for
+    partners there, so that only sets of like size meet.
+    """
+    size = len(grams)
+    if not size:
+        return grams
+    level, low = size_level(size, percent)
+    ranked = grams[np.lexsort((grams, table[bucket(grams)]))]
+    keys = []
+    for at, least in ((level, low), (level - 1, -(-percent * size // 100))):
+        if at == level or least < low:
+            shared = -(-percent * (size + least) // (100 + percent))  # with the smallest partner there
+            keys.append(mix(ranked[: size - shared + 1] ^ mix(np.array([at + 1], np.uint64))))
+    return np.concatenate(keys)
 
 
 def sketch(grams: np.ndarray) -> np.ndarray:
@@ -101,7 +123,7 @@ def _describe(n: int, percent: int, table: np.ndarray):
             rows = []
             for doc, text in zip(docs["id"], docs["text"], strict=True):
                 grams = ngram_set(text, n)
-                rows.append((doc, len(grams), set_hash(grams), first_grams(grams, table, percent).view(np.int64),
+                rows.append((doc, len(grams), set_hash(grams), block_keys(grams, table, percent).view(np.int64),
                              sketch(grams).tobytes() if len(grams) else None))
             yield pd.DataFrame(rows, columns=["id", "size", "set_id", "keys", "sketch"])
 
@@ -126,7 +148,6 @@ def _to_blocks(blocks: int):
             if not len(keys):
                 continue
             sets = np.repeat(docs["set_id"].to_numpy(), docs["keys"].map(len).to_numpy())
-            keys = mix(keys)
             order = np.lexsort((sets, keys))
             keys, sets = keys[order], sets[order]
             starts, a, b = _pairs_with_pivot(keys, sets)
@@ -157,6 +178,20 @@ def _pair_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"a": a, "b": b})
 
 
+def _room(percent: int):
+    """The pairs whose sketches leave room for a link."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            keep = []
+            for x, y, both in zip(rows["sketch_a"], rows["sketch_b"], rows["size_a"] + rows["size_b"], strict=True):
+                x, y = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
+                y = y if len(x) == len(y) else y[: len(x)] ^ y[len(x):]  # like sizes, so at most twice as long
+                keep.append(int(np.bitwise_count(x ^ y).sum(dtype=np.int64)) * (100 + percent) <= both * (100 - percent))
+            yield rows.loc[keep, ["a", "b"]]
+
+    return run
+
+
 def _small(df: DataFrame) -> DataFrame:
     """A saved table, to be broadcast if it is small."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
@@ -296,19 +331,21 @@ def link_documents(docs: DataFrame, n: int = 3, percent: int = 90, id_col: str =
         described.select("set_id", "keys").mapInPandas(_to_blocks(blocks), "block long, keys binary, a binary, b binary")
         .repartition(blocks, "block").mapInPandas(_pair_blocks, "a long, b long").distinct())
     ends = candidates.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    sets = _small(work.saved(described.join(ends, "set_id", "left_semi").where("id IS NOT NULL").groupBy("set_id")
-                             .agg(F.min("id").alias("id"), F.first("size").alias("size"))))
-    a, b = (sets.select(F.col("set_id").alias(s), F.col("size").alias(f"size_{s}")) for s in "ab")
-    near = candidates.join(a, "a").join(b, "b").where(
-        F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent).select("a", "b")
+    facts = ("size", "sketch")
+    sets = work.saved(described.join(ends, "set_id", "left_semi").where("id IS NOT NULL").groupBy("set_id")
+                      .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in facts]))
+    a, b = (sets.select(F.col("set_id").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in facts]) for s in "ab")
+    near = (candidates.join(a, "a").join(b, "b")
+            .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
+            .mapInPandas(_room(percent), "a long, b long"))
     links = work.saved(_linked(work.saved(near), sets, docs, n, percent, work))
     groups = _small(connected_components(links))
 
     # Blocks that still hold several groups: compare across the groups.
-    firsts = described.join(sets.select("set_id", "id"), ["set_id", "id"])
-    placed = firsts.join(groups, F.col("set_id") == F.col("node"), "left").select(
+    named = _small(work.saved(sets.select("set_id", "id")))
+    placed = described.join(named, ["set_id", "id"]).join(groups, F.col("set_id") == F.col("node"), "left").select(
         "set_id", F.coalesce("label", "set_id").alias("group"), F.explode("keys").alias("key"))
-    members = _members(placed, work).join(firsts.select("set_id", "size", "sketch"), "set_id")
+    members = _members(placed, work).join(sets.drop("id"), "set_id")
     across = (members.repartition("key", "cell").sortWithinPartitions("key", "cell")
               .mapInPandas(_across(percent), "a long, b long").distinct().join(candidates, ["a", "b"], "left_anti"))
     groups = _small(connected_components(links.union(_linked(work.saved(across), sets, docs, n, percent, work))))
