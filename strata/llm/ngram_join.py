@@ -10,7 +10,7 @@ like size.
 
 Groups of any size stay cheap: a block first multiplies one pivot row with its
 other rows. Only blocks that still hold several groups then compare rows across
-them, by sketches: for each bucket, whether it holds an odd number of the set's
+them, first each with its nearest and then with all, by sketches: for each bucket, whether it holds an odd number of the set's
 n-grams. Two sets differ in at least as many n-grams as their sketches differ in
 bits, so this discards most pairs that cannot link, and none that can.
 """
@@ -234,17 +234,20 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent:
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     chosen = _small(work.saved(sets.join(ends, "set_id", "left_semi").select("id", "set_id")))
-    grams = work.saved(docs.join(chosen, "id").select("set_id", "text").mapInPandas(grams_of, "b long, grams binary"))
+    grams = docs.join(chosen, "id").select("set_id", "text").mapInPandas(grams_of, "b long, grams binary")
     tiles = pairs.groupBy("a").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
     others = pairs.join(tiles, "a").select("a", F.pmod(F.xxhash64("b"), "tiles").alias("tile"), "b")
     own = tiles.select("a", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), F.col("a").alias("b"))
-    return (own.union(others).join(grams, "b").repartition("a", "tile")
+    return (grams.join(_small(work.saved(own.union(others))), "b").repartition("a", "tile")
             .sortWithinPartitions("a", "tile", F.col("a") != F.col("b")).select("a", "b", "grams")
             .mapInPandas(_multiply(percent), "a long, b long"))
 
 
-def _across(percent: int):
-    """Rows sorted by (key, cell): pairs of different groups in one cell that sizes and sketches leave room to link."""
+def _across(percent: int, nearest: bool):
+    """Rows sorted by (key, cell): pairs of different groups in one cell that sizes and sketches leave room to link.
+
+    With `nearest`, each row is paired only with the one whose sketch differs least.
+    """
     def pairs(rows: pd.DataFrame) -> pd.DataFrame:
         cell = (rows["key"].to_numpy() != rows["key"].shift().to_numpy()) | (rows["cell"] != rows["cell"].shift()).to_numpy()
         cell, words = np.cumsum(cell), rows["sketch"].map(len).to_numpy() // 8
@@ -267,8 +270,15 @@ def _across(percent: int):
                 i, j = i[fit], j[fit]
                 differ = np.bitwise_count(folded[i] ^ folded[j]).sum(1, dtype=np.int64)
                 fit = differ * (100 + percent) <= (z[i] + z[j]) * (100 - percent)
-                found.append(np.stack([sets[own[i[fit]]], sets[own[j[fit]]]], 1))
-        both = np.unique(np.sort(np.concatenate([np.empty((0, 2), np.int64), *found]), 1), axis=0)
+                found.append(np.stack([sets[own[i[fit]]], sets[own[j[fit]]], differ[fit]], 1))
+        a, b, differ = np.concatenate([np.empty((0, 3), np.int64), *found]).T
+        if nearest:
+            a, b, differ = np.append(a, b), np.append(b, a), np.append(differ, differ)
+            order = np.lexsort((b, differ, a))
+            a, b = a[order], b[order]
+            first = np.append(True, a[1:] != a[:-1])[: len(a)]
+            a, b = a[first], b[first]
+        both = np.unique(np.sort(np.stack([a, b], 1), 1), axis=0)
         return pd.DataFrame({"a": both[:, 0], "b": both[:, 1]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -343,12 +353,16 @@ def link_documents(docs: DataFrame, n: int = 3, percent: int = 90, id_col: str =
 
     # Blocks that still hold several groups: compare across the groups.
     named = _small(work.saved(sets.select("set_id", "id")))
-    placed = described.join(named, ["set_id", "id"]).join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "set_id", F.coalesce("label", "set_id").alias("group"), F.explode("keys").alias("key"))
-    members = _members(placed, work).join(sets.drop("id"), "set_id")
-    across = (members.repartition("key", "cell").sortWithinPartitions("key", "cell")
-              .mapInPandas(_across(percent), "a long, b long").distinct().join(candidates, ["a", "b"], "left_anti"))
-    groups = _small(connected_components(links.union(_linked(work.saved(across), sets, docs, n, percent, work))))
+    for nearest in (True, False):  # the nearest rows link most groups, which leaves few pairs to the full comparison
+        placed = described.join(named, ["set_id", "id"]).join(groups, F.col("set_id") == F.col("node"), "left").select(
+            "set_id", F.coalesce("label", "set_id").alias("group"), F.explode("keys").alias("key"))
+        members = _members(placed, work).join(sets.drop("id"), "set_id")
+        across = work.saved(members.repartition("key", "cell").sortWithinPartitions("key", "cell")
+                            .mapInPandas(_across(percent, nearest), "a long, b long").distinct()
+                            .join(candidates, ["a", "b"], "left_anti"))
+        links = work.saved(links.union(_linked(across, sets, docs, n, percent, work)))
+        groups = _small(connected_components(links))
+        candidates = candidates.union(across)
 
     known = described.select("id", "size", "set_id").join(groups, F.col("set_id") == F.col("node"), "left")
     known = known.withColumn("group", F.when(F.col("size") > 0, F.coalesce("label", "set_id")))
