@@ -33,7 +33,7 @@ def test_split_ranges_cover_every_row_once(spark):
     assert split_scan(src, "k", null_split=False).count() == 6
     rep = {r.split_no: r.n_rows for r in split_range_report(src, "k").collect()}
     assert sum(rep.values()) == 6 and rep[3] == 1
-    assert Split(3, 6, 10, True).predicate("k") == "k >= 6 AND k <= 10"
+    assert Split(3, 6, 10, last=True).predicate("k") == "k >= 6"
     assert Split(4, None, None).predicate("k") == "k IS NULL"
 
 
