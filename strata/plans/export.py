@@ -5,11 +5,11 @@ match by position. The transfer is valid when the target grew by exactly the
 source's row count. The input directory is removed only after a valid export,
 and only when the same run staged it.
 
-Retries are made safe by a small ledger in the run's folder. Before appending, it
-records the staged rows' checksum and the target's count. A rerun with the same
-staged rows returns the report of a valid export; after a stop it appends only
-where the target has not grown. A target appends all rows or none, so any other
-count means another writer, and stops with an error rather than guess.
+A target may take the rows of one append in several commits, so an export can
+stop with part of them in place. Before its first append it therefore stores,
+in the run's folder, how often the target already holds each staged row. A rerun
+counts again and appends only the copies still missing, repeats included. Once
+an export was valid, a rerun returns its report and appends nothing.
 """
 
 from __future__ import annotations
@@ -18,10 +18,12 @@ import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.operators.partitions import q
 from strata.operators.profile import row_checksum
 from strata.plans.audit import AuditLog
-from strata.runs import Run, read_text_file, write_text_file
+from strata.runs import Run, path_exists, read_text_file, write_text_file
 from strata.sources.tables import table_exists
 
 
@@ -123,35 +125,74 @@ def _noop(step: str) -> None:
     return None
 
 
+def fit_by_position(staged: DataFrame, target: DataFrame) -> DataFrame:
+    """The staged rows under the target's column names and types."""
+    if len(staged.columns) != len(target.columns):
+        raise ValueError(f"staged rows have {len(staged.columns)} columns, the target has {len(target.columns)}")
+    fields = target.schema.fields
+    return staged.select(*[F.col(q(c)).cast(f.dataType).alias(f.name) for c, f in zip(staged.columns, fields, strict=True)])
+
+
+def copies_held(target: DataFrame, staged: DataFrame) -> DataFrame:
+    """The target's rows that equal a staged row, once each, with a column `copies`. Nulls equal each other."""
+    columns = [F.col(q(c)) for c in target.columns]
+    same = F.xxhash64(*columns, *[c.isNull() for c in columns]).alias("__row")
+    wanted = staged.select(same).distinct()
+    return (target.withColumn("__row", same).join(wanted, "__row", "left_semi").groupBy(*columns)
+            .agg(F.count(F.lit(1)).alias("copies")))
+
+
+def missing_rows(staged: DataFrame, held: DataFrame, held_before: DataFrame) -> DataFrame:
+    """The staged rows, each as often as the target has not yet taken it over since `held_before`."""
+    columns = [F.col(q(c)) for c in staged.columns]
+    signed = (staged.withColumn("copies", F.lit(1).cast("long")).unionByName(held.withColumn("copies", -F.col("copies")))
+              .unionByName(held_before))
+    left = signed.groupBy(*columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
+    return left.withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("copies")
+
+
 def export_dir(spark: SparkSession, paths: list[str], target, run: Run | None = None, consume: bool = False,
                audit: AuditLog | None = None, job: str = "export", root: str | None = None,
                on_step: Callable[[str], None] = _noop) -> DataFrame:
     """Run the Export job; returns one report row
     (source_rows, target_rows_before, target_rows_after, valid)."""
     run = run or Run(spark)
-    ledger_path = run.path("export", f"{job}.json")
+    ledger_path, held_path = run.path("export", f"{job}.json"), run.path("export", f"{job}_held")
     try:
         if len(paths) != 1:
             raise ValueError(f"export takes exactly one input directory, got {len(paths)}")
         if not target.exists():
             raise ValueError(f"target table {target.name} does not exist")
+        ledger = json.loads(read_text_file(spark, ledger_path) or "{}")
+        finished = ledger.get("done") and (ledger["path"], ledger["target"]) == (paths[0], target.name)
+        if finished and not path_exists(spark, paths[0]):  # consumed after a valid export
+            return _report(spark, ledger["rows"], ledger["before"], ledger["after"])
         src = spark.read.parquet(paths[0])
         n, checksum = row_checksum(src)
         staged = {"path": paths[0], "rows": n, "checksum": str(checksum), "target": target.name}
-        ledger = json.loads(read_text_file(spark, ledger_path) or "{}")
         known = all(ledger.get(k) == v for k, v in staged.items())
         if known and ledger.get("done"):
+            if consume:  # a stop came between validation and removal
+                run.remove(paths[0])
             return _report(spark, n, ledger["before"], ledger["after"])
-        current = target.count()
+        rows, current = fit_by_position(src, target.read()), target.count()
         before = ledger["before"] if known else current
-        if current not in (before, before + n):
-            raise RuntimeError(f"{target.name} holds {current} rows, expected {before} or {before + n}; "
+        if not before <= current <= before + n:
+            raise RuntimeError(f"{target.name} holds {current} rows, expected {before} to {before + n}; "
                                "another writer changed it since the earlier attempt")
-        write_text_file(spark, ledger_path, json.dumps(staged | {"before": before}))
+        if not known:
+            copies_held(target.read(), rows).write.mode("overwrite").parquet(held_path)
+            write_text_file(spark, ledger_path, json.dumps(staged | {"before": before}))
         if audit:
             audit.write(job, f"Exporting {n} rows from {paths[0]} to {target.name}", root=root)
         if current == before:
-            target.append(src)
+            target.append(rows)
+        elif current < before + n:
+            # Staged apart from the target, which no append may read from.
+            rest = run.made(run.path("export", f"{job}_rest"))
+            missing_rows(rows, copies_held(target.read(), rows), spark.read.parquet(held_path)) \
+                .write.mode("overwrite").parquet(rest)
+            target.append(spark.read.parquet(rest))
         on_step("appended")
         after = target.count()
         valid = after - before == n
@@ -159,6 +200,7 @@ def export_dir(spark: SparkSession, paths: list[str], target, run: Run | None =
         if audit:
             audit.write(job, f"Validation {'passed' if valid else 'FAILED'}: source {n}, target grew by "
                              f"{after - before}", "INFO" if valid else "ERROR", root)
+        on_step("validated")
         if valid and consume:
             run.remove(paths[0])
         return _report(spark, n, before, after)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import audit as A
+from strata.plans.audit_runs import run_history
 from strata.queries.common import read_table
 from strata.runs import Run
 
@@ -33,6 +34,11 @@ def audit_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.failures(read_table(spark, data_dir, "job_log"))
 
 
+def audit_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each single run of each job: its span, number of messages and outcome."""
+    return run_history(read_table(spark, data_dir, "job_log"))
+
+
 def _export(spark: SparkSession, data_dir: str, by: str) -> DataFrame:
     run = Run(spark)
     path = run.path("logs", by)
@@ -92,3 +98,27 @@ LEFT JOIN r e ON e.job_name = b.job_name AND e.rn = b.rn + 1
 LEFT JOIN stop s ON s.banner_seq = b.seq
 LEFT JOIN cnt c ON c.banner_seq = b.seq
 """
+
+AUDIT_RUN_HISTORY_SQL = """
+WITH a AS (
+  SELECT *, msg = 'JOB FAILED' AND level IN ('ERROR', 'FATAL') AS banner FROM job_log),
+b AS (
+  SELECT *, lag(msg) OVER w AS before, coalesce(lag(banner) OVER w, false) AS after_banner
+  FROM a WINDOW w AS (PARTITION BY job_name ORDER BY seq)),
+c AS (
+  SELECT *, last_value(CASE WHEN banner OR after_banner THEN true
+                            WHEN before IS NULL OR NOT starts_with(msg, 'at ') THEN false END IGNORE NULLS)
+            OVER (PARTITION BY job_name ORDER BY seq) AS failing
+  FROM b),
+d AS (
+  SELECT *, coalesce(lag(failing) OVER (PARTITION BY job_name ORDER BY seq), false) AS after_failing FROM c),
+e AS (
+  SELECT *, sum(CASE WHEN before IS NULL OR before = 'Job finished' OR (after_failing AND (banner OR NOT failing))
+                     THEN 1 ELSE 0 END) OVER (PARTITION BY job_name ORDER BY seq) AS run_no
+  FROM d)
+SELECT job_name, CAST(run_no AS BIGINT) AS run_no, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS n_msgs,
+       CASE WHEN bool_or(banner) THEN 'failed' WHEN arg_max(msg, seq) = 'Job finished' THEN 'finished' ELSE 'open' END
+         AS outcome,
+       min(logged_at) AS started_at, max(logged_at) AS ended_at
+FROM e GROUP BY job_name, run_no
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import zero_dates_to_null as convert_zero_dates
+from strata.plans.history import VersionHistory
 from strata.plans.imports import import_snapshot
 from strata.queries.common import read_table
 from strata.runs import Run
@@ -27,6 +28,14 @@ def import_table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
                            job="import_user_accounts")
 
 
+def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each account over two full snapshots of the source table."""
+    history = VersionHistory(spark, Run(spark).path("account_history"), "user_id")
+    for number, table in enumerate(("user_accounts", "user_accounts_next"), 1):
+        history.apply(read_table(spark, data_dir, table), number)
+    return history.read()
+
+
 def import_key_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot delete_keys into a staging directory in 4 ranges of user_id plus the null keys."""
     run = Run(spark)
@@ -98,3 +107,16 @@ FROM job_log GROUP BY job_name
 UNION ALL SELECT 'user_scores', NULL, scored_at, NULL, count(*) FROM user_scores GROUP BY scored_at
 UNION ALL SELECT 'user_accounts', NULL, NULL, credit_limit, count(*) FROM user_accounts GROUP BY credit_limit
 """
+
+ACCOUNT_HISTORY_SQL = """
+WITH a AS (
+  SELECT user_id, user_name, user_age, user_marital_status, user_city, signup_date, last_login,
+         CAST(credit_limit AS DECIMAL(14, 2)) AS credit_limit, visits, is_active FROM user_accounts),
+b AS (
+  SELECT user_id, user_name, user_age, user_marital_status, user_city, signup_date, last_login,
+         CAST(credit_limit AS DECIMAL(14, 2)) AS credit_limit, visits, is_active FROM user_accounts_next),
+kept AS (SELECT * FROM a INTERSECT SELECT * FROM b)
+SELECT *, 1 AS from_snapshot, CAST(NULL AS INTEGER) AS to_snapshot FROM kept
+UNION ALL SELECT *, 1, 1 FROM (SELECT * FROM a EXCEPT SELECT * FROM kept)
+UNION ALL SELECT *, 2, NULL FROM (SELECT * FROM b EXCEPT SELECT * FROM kept)
+"""

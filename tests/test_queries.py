@@ -32,6 +32,8 @@ CASES = [
     (auditing.audit_lookup_by_root_job, auditing.AUDIT_LOOKUP_BY_ROOT_JOB_SQL),
     (auditing.audit_export_job_text, auditing.AUDIT_EXPORT_JOB_TEXT_SQL),
     (auditing.audit_export_root_text, auditing.AUDIT_EXPORT_ROOT_TEXT_SQL),
+    (auditing.audit_run_history, auditing.AUDIT_RUN_HISTORY_SQL),
+    (importing.account_history, importing.ACCOUNT_HISTORY_SQL),
     (importing.import_table_snapshot, importing.IMPORT_TABLE_SNAPSHOT_SQL),
     (importing.import_key_set, importing.IMPORT_KEY_SET_SQL),
     (importing.split_range_scan, importing.SPLIT_RANGE_SCAN_SQL),

@@ -126,6 +126,33 @@ def test_export_appends_once(spark):
         export_dir(spark, [path], CatalogTarget(spark, run.table("absent")), run=run)
 
 
+@pytest.mark.parametrize("committed", [[], [0], [0, 1, 5], [2, 3, 4], [0, 1, 2, 3, 4, 5]])
+def test_export_stopped_in_mid_append_adds_each_row_once(spark, committed):
+    """The target already holds rows equal to staged ones; those never count as exported."""
+    run = Run(spark)
+    staged = [(1, "a"), (1, "a"), (1, None), (None, "a"), (2, "b"), (2, "b")]
+    held = [(1, "a"), (2, "b"), (2, "b"), (2, "b"), (9, None)]
+    spark.createDataFrame(held, "id long, name string").write.format("parquet").saveAsTable(run.table("target"))
+    path = run.made(run.path("out"))
+    spark.createDataFrame(staged, "staged_id int, staged_name string").write.parquet(path)
+
+    class Torn(CatalogTarget):
+        def append(self, df):
+            part = [staged[i] for i in committed]
+            super().append(spark.createDataFrame(part, df.schema))
+            raise Stop
+
+    with pytest.raises(Stop):
+        export_dir(spark, [path], Torn(spark, run.table("target")), run=run, consume=True)
+    target = CatalogTarget(spark, run.table("target"))
+    with pytest.raises(Stop):
+        export_dir(spark, [path], target, run=Run(spark, run.name), consume=True, on_step=stop_at("validated"))
+    for _ in range(2):  # the first removes the staged rows, the second finds them gone
+        report = export_dir(spark, [path], target, run=Run(spark, run.name), consume=True).first()
+        assert tuple(report) == (6, 5, 11, True) and not os.path.exists(path.removeprefix("file:"))
+    assert sorted(map(str, map(tuple, target.read().collect()))) == sorted(map(str, staged + held))
+
+
 def test_failed_validation_is_not_done(spark):
     run, target, path = staged_export(spark)
 
