@@ -34,6 +34,8 @@ BROADCAST_ROWS = 2_000_000
 TABLE_BITS, TABLE_PARTS = 20, 16
 #: Rows of one block that meet in one task, and keys that one task pairs.
 TILE, KEYS_PER_BLOCK = 2048, 2_000_000
+#: Blocks of as many rows first pair each row with its nearest only, since all their pairs would be too many.
+CROWD = 32
 
 
 def ngram_set(text: str | None, n: int) -> np.ndarray:
@@ -295,14 +297,15 @@ def _across(percent: int, nearest: bool):
     return run
 
 
-def _members(placed: DataFrame, work: Scratch) -> DataFrame:
-    """(key, cell, set_id, group) of the blocks that hold several groups; a large block is dealt out to many cells.
+def _members(placed: DataFrame, least: int, work: Scratch) -> DataFrame:
+    """(key, cell, set_id, group) of the blocks of `least` rows or more that hold several groups, dealt out to cells.
 
     The members of its largest group need not meet each other, so they are dealt
     into tiles of their own, and each meets every tile of the other members.
     """
     split = work.saved(placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                                                 F.count("*").alias("n")).where("low <> high").select("key", "n"))
+                                                 F.count("*").alias("n"))
+                       .where((F.col("low") != F.col("high")) & (F.col("n") >= least)).select("key", "n"))
     large = split.where(F.col("n") > TILE)
     groups = placed.join(_small(work.saved(large)), "key").groupBy("key", "group").count()
     largest = work.saved(groups.groupBy("key").agg(F.max_by("group", "count").alias("main"), F.max("count").alias("n_main")))
@@ -353,10 +356,13 @@ def link_documents(docs: DataFrame, n: int = 3, percent: int = 90, id_col: str =
 
     # Blocks that still hold several groups: compare across the groups.
     named = _small(work.saved(sets.select("set_id", "id")))
+    grouped = lambda rows: rows.join(groups, F.col("set_id") == F.col("node"), "left").select(
+        "key", "set_id", F.coalesce("label", "set_id").alias("group"))
+    rows = described.join(named, ["set_id", "id"]).select("set_id", F.explode("keys").alias("key"))
+    split = grouped(rows).groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    rows = work.saved(rows.join(_small(work.saved(split.select("key"))), "key"))
     for nearest in (True, False):  # the nearest rows link most groups, which leaves few pairs to the full comparison
-        placed = described.join(named, ["set_id", "id"]).join(groups, F.col("set_id") == F.col("node"), "left").select(
-            "set_id", F.coalesce("label", "set_id").alias("group"), F.explode("keys").alias("key"))
-        members = _members(placed, work).join(sets.drop("id"), "set_id")
+        members = _members(grouped(rows), CROWD if nearest else 2, work).join(sets.drop("id"), "set_id")
         across = work.saved(members.repartition("key", "cell").sortWithinPartitions("key", "cell")
                             .mapInPandas(_across(percent, nearest), "a long, b long").distinct()
                             .join(candidates, ["a", "b"], "left_anti"))
