@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from strata.functions.levels import DEFAULT_LEVEL, FAILURE_LEVELS, LEVELS, level_name, level_rank
 from strata.operators.ordering import dense_positions
 from strata.operators.partitions import q
+from strata.runs import path_exists
+from strata.sources.tables import split_name, table_exists
 
 log = logging.getLogger("strata.audit")
 
@@ -29,7 +31,13 @@ BANNER = "JOB FAILED"
 
 
 def create_audit_table(spark: SparkSession, table: str) -> None:
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({AUDIT_SCHEMA}) USING parquet")
+    """Create the table if absent, over its earlier rows where a session catalog forgot them with its process."""
+    if table_exists(spark, table):
+        return
+    database, name = split_name(table)
+    folder = f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{name.lower()}"
+    kept = f" LOCATION '{folder}'" if path_exists(spark, folder) else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({AUDIT_SCHEMA}) USING parquet{kept}")
 
 
 def failure_lines(exc: BaseException) -> list[str]:

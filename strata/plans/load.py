@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators.schema import normalize_partitions, plan_table, stack
 from strata.plans.audit import AuditLog
@@ -35,9 +36,12 @@ def load_frames(spark: SparkSession, frames: list[DataFrame], table: str, partit
 
 def load_from_dirs(spark: SparkSession, paths: list[str], table: str, partitions=None, fmt: str = "orc",
                    run: Run | None = None, consume: bool = False, audit: AuditLog | None = None,
-                   job: str = "load", root: str | None = None) -> DataFrame:
+                   job: str = "load", root: str | None = None, origin_column: str | None = None) -> DataFrame:
     """The Load job over staging directories.
 
+    ``origin_column`` names a further text column holding the last part of the
+    directory that each row came from.
+
     ``consume=True`` removes the input directories after the table is written;
     only directories the same ``run`` created are removed.
     """
@@ -48,6 +52,11 @@ def load_from_dirs(spark: SparkSession, paths: list[str], table: str, partitions
             for p in paths:
                 audit.write(job, f"Reading directory {p}", root=root)
         frames = [parquet_dir_scan(spark, p) for p in paths]
+        if origin_column:
+            if any(origin_column.lower() == c.lower() for f in frames for c in f.columns):
+                raise ValueError(f"a source already has a column {origin_column}")
+            frames = [f.withColumn(origin_column, F.lit(p.rstrip("/").rsplit("/", 1)[-1]))
+                      for f, p in zip(frames, paths, strict=True)]
         out = load_frames(spark, frames, table, partitions, fmt, audit, job, root)
         if consume:
             for p in paths:

@@ -90,8 +90,11 @@ def partition_totals(table: DataFrame, partitions: list[str]) -> DataFrame:
 def users_refresh(spark: SparkSession, extracts: list[ImportSpec], key_sets: ImportSpec, run: Run,
                   partitions: str = "user_age int, user_marital_status int", keys=("user_id", "user_age"),
                   root: str = "nightly_users_refresh", table_name: str = "joint_users",
-                  on_step: Callable[[str], None] = _noop) -> str:
-    """Run (or resume) the users refresh chain; returns the joint table's name."""
+                  on_step: Callable[[str], None] = _noop, origin_column: str | None = None) -> str:
+    """Run (or resume) the users refresh chain; returns the joint table's name.
+
+    ``origin_column`` names a column of the joint table that tells each row's extract.
+    """
     audit = AuditLog(spark, run.table("job_log"))
     progress = StageProgress(run, root)
     table = run.table(table_name)
@@ -122,7 +125,7 @@ def users_refresh(spark: SparkSession, extracts: list[ImportSpec], key_sets: Imp
         if not progress.finished("load"):
             audit.write(root, "Stage 2 started with 1 job", root=root)
             load_from_dirs(spark, [staged[s.name] for s in extracts], table, partitions, run=run, audit=audit,
-                           job="load_joint_users", root=root)
+                           job="load_joint_users", root=root, origin_column=origin_column)
             progress.mark("load")
         for spec in extracts:
             if path_exists(spark, staged[spec.name]):

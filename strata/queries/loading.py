@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import schema as sch
+from strata.plans import compact
 from strata.queries.common import (JOINT_SOURCES, JOINT_TABLE_SQL, PARTITION_COLS, USER_PARTITIONS, joint_frame,
                                    joint_sources, joint_table, read_table, table_path)
 from strata.runs import Run
@@ -61,6 +62,18 @@ def load_joint_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(joint_table(spark, data_dir, run, audit=AuditLog(spark, run.table("job_log"))))
 
 
+def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the joint table by one append per extract, then compact it: files per partition before and after."""
+    run = Run(spark)
+    frames = joint_sources(spark, data_dir)
+    schema = sch.plan_table([f.schema for f in frames], USER_PARTITIONS)
+    table = run.table("joint_users")
+    replace_table(spark, table, sch.align_null_fill(frames[0], schema), PARTITION_COLS)
+    for frame in frames[1:]:
+        append_rows(spark, table, frame)
+    return compact.compact_partitions(spark, table, run)
+
+
 def load_users_by_age(spark: SparkSession, data_dir: str, run: Run) -> str:
     """Import user_accounts into ``run``'s staging area and load it alone into a table
     partitioned by user_age; returns the table's name."""
