@@ -13,20 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.functions.dates import zero_dates_to_null
 from strata.plans.audit import AuditLog
 from strata.runs import Run
-from strata.sources.split_scan import plan_splits
+from strata.sources.split_scan import Split, plan_splits
 
 
 def import_snapshot(spark: SparkSession, source, path: str, split_col: str, n_splits: int = 4,
                     zero_date_columns: list[str] = (), run: Run | None = None, audit: AuditLog | None = None,
-                    job: str = "import", root: str | None = None) -> DataFrame:
+                    job: str = "import", root: str | None = None, splits: list[Split] | None = None) -> DataFrame:
     """Replace ``path`` with a snapshot of ``source``; returns the snapshot read back.
 
-    ``source`` is a ``TableSource`` or ``JdbcSource``.
+    ``source`` is a ``TableSource`` or ``JdbcSource``. ``splits`` are those to read,
+    where the caller has planned them (``plan_splits``), together holding every row.
     """
     try:
         if audit:
             audit.write(job, f"Importing {source.name} into {path}, split on {split_col}", root=root)
-        splits = plan_splits(source, split_col, n_splits, null_split=True)
+        splits = splits or plan_splits(source, split_col, n_splits, null_split=True)
         df = source.read(splits, split_col)
         if zero_date_columns:
             df = zero_dates_to_null(df, list(zero_date_columns))

@@ -10,7 +10,7 @@ from strata.plans.history import VersionHistory
 from strata.plans.imports import import_snapshot
 from strata.queries.common import read_table
 from strata.runs import Run
-from strata.sources.split_scan import TableSource, split_range_report
+from strata.sources.split_scan import TableSource, plan_splits, split_range_report, split_sizes
 
 
 def import_table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,18 @@ def import_by_any_key_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts[0].unionAll(counts[1]).unionAll(counts[2])
 
 
+def balanced_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot two tables in 4 parts of similar size, by a text key and by a skewed one; rows and keys per part."""
+    run = Run(spark)
+    sizes = []
+    for name, key in (("user_accounts", "user_email"), ("user_profiles", "visits")):
+        source = TableSource(read_table(spark, data_dir, name), name)
+        splits = plan_splits(source, key, 4, balanced=True)
+        snapshot = import_snapshot(spark, source, run.path("staging", name), key, run=run, splits=splits)
+        sizes.append(split_sizes(snapshot, splits, key).select(F.lit(name).alias("source"), "part_no", "n_rows", "n_keys"))
+    return sizes[0].unionAll(sizes[1])
+
+
 def split_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounds and row count of each of the 4 user_id ranges user_accounts is read in."""
     return split_range_report(TableSource(read_table(spark, data_dir, "user_accounts")), "user_id", 4)

@@ -4,9 +4,12 @@ Bounds come from one MIN/MAX query, in the key's own type. With ``n`` splits of
 an integer key the width is ``floor((hi - lo) / n)`` (at least 1); split ``i``
 covers ``[lo + i*w, lo + (i+1)*w)`` and the last split ends at ``hi`` inclusive.
 When reading, the first and the last split are open, so no row outside the bounds
-is lost. Decimal, date and timestamp keys are split alike; a text key is one
-range, as databases order text each in their own way. Rows whose key is null form
-one more split when asked. Against a database each split is its own
+is lost. Decimal, date and timestamp keys are split alike. Ranges of equal width
+hold very different numbers of rows where keys crowd together; balanced splits
+take their bounds from the key's quantiles instead. Databases order text each in
+their own way, so a text key is split by the remainder of its hash: rows are
+counted per remainder, and the remainders are dealt to splits of similar size.
+Rows whose key is null form one more split when asked. Against a database each split is its own
 JDBC partition, a range query the database answers from its key index. A table
 Spark reads itself is scanned once, with each row's split computed from its
 key: separate range scans would read unsorted files once per split.
@@ -32,6 +35,15 @@ def literal(value) -> str:
     return f"DATE '{value}'" if isinstance(value, dt.date) else str(value)
 
 
+# Parts a text key's hashes are counted in before they are dealt to splits.
+REMAINDERS = 256
+
+
+def remainder(col: str) -> str:
+    """SQL for the remainder of a text key's hash, which Spark and MySQL compute alike."""
+    return f"MOD(CRC32({col}), {REMAINDERS})"
+
+
 @dataclass(frozen=True)
 class Split:
     split_no: int
@@ -39,9 +51,12 @@ class Split:
     upper: object = None
     first: bool = False
     last: bool = False
+    remainders: tuple[int, ...] = ()
 
     def predicate(self, col: str) -> str:
         """SQL predicate selecting this split's rows (also sent to a database)."""
+        if self.remainders:
+            return f"{remainder(col)} IN ({', '.join(map(str, self.remainders))})"
         if not self.first and self.lower is None:
             return f"{col} IS NULL"
         ends = ([] if self.first else [f"{col} >= {literal(self.lower)}"]) + (
@@ -60,6 +75,23 @@ def split_ranges(lo, hi, n: int = 4) -> list[Split]:
             for i in range(n)]
 
 
+def hashed_splits(counts: dict[int, int], n: int) -> list[Split]:
+    """Deal the remainders to ``n`` splits, the fullest first, each to the split with the fewest rows so far."""
+    sizes, dealt = [0] * n, [[] for _ in range(n)]
+    for r in sorted(range(REMAINDERS), key=lambda r: (-counts.get(r, 0), r)):
+        i = min(range(n), key=lambda i: (sizes[i], len(dealt[i])))
+        sizes[i] += counts.get(r, 0)
+        dealt[i].append(r)
+    return [Split(i, remainders=tuple(sorted(rs))) for i, rs in enumerate(dealt) if rs]
+
+
+def quantile_splits(bounds: list) -> list[Split]:
+    """Ranges that begin at the given keys, the first and the last one open. A key met twice bounds one range."""
+    cuts = sorted({b for b in bounds if b is not None and not (isinstance(b, float) and not math.isfinite(b))})
+    ends = [None, *cuts, None]
+    return [Split(i, ends[i], ends[i + 1], first=i == 0, last=i == len(cuts)) for i in range(len(cuts) + 1)]
+
+
 class TableSource:
     """A source table available as a DataFrame (a catalog table or a Parquet path)."""
 
@@ -72,6 +104,15 @@ class TableSource:
         r = self.df.agg(F.min(q(col)), F.max(q(col))).first()
         return r[0], r[1]
 
+    def quantiles(self, col: str, n: int) -> list:
+        """The keys at which the second to the last of ``n`` parts of similar size begin."""
+        return self.df.agg(F.percentile_approx(q(col), [i / n for i in range(1, n)], 10000)).first()[0] or []
+
+    def remainder_counts(self, col: str) -> dict[int, int]:
+        """Rows per remainder of the key's hash."""
+        return {r[0]: r[1] for r in self.df.where(F.col(q(col)).isNotNull())
+                .groupBy(F.expr(remainder(q(col)))).count().collect()}
+
     def read(self, splits: list[Split], col: str, tag: str | None = None) -> DataFrame:
         """Rows of all ``splits`` in one scan; ``tag`` names a column holding each row's split."""
         if not splits:
@@ -106,6 +147,18 @@ class JdbcSource:
         r = self._query(f"SELECT MIN({col}) AS lo, MAX({col}) AS hi FROM {self.name}").first()
         return r[0], r[1]
 
+    def quantiles(self, col: str, n: int) -> list:
+        """The keys at which the second to the last of ``n`` parts of similar size begin."""
+        parts = f"SELECT {col} AS k, NTILE({n}) OVER (ORDER BY {col}) AS part FROM {self.name} WHERE {col} IS NOT NULL"
+        rows = self._query(f"SELECT part, MIN(k) AS lo FROM ({parts}) parts WHERE part > 1 GROUP BY part").collect()
+        return [r[1] for r in rows]
+
+    def remainder_counts(self, col: str) -> dict[int, int]:
+        """Rows per remainder of the key's hash."""
+        return {int(r[0]): int(r[1]) for r in self._query(
+            f"SELECT {remainder(col)} AS part, COUNT(*) AS n FROM {self.name} WHERE {col} IS NOT NULL "
+            f"GROUP BY {remainder(col)}").collect()}
+
     def read(self, splits: list[Split], col: str, tag: str | None = None) -> DataFrame:
         """One JDBC partition per split, read in parallel by the executors."""
         props = {"preferTimestampNTZ": "true", **self.properties}
@@ -123,9 +176,21 @@ class JdbcSource:
         return int(self._query(f"SELECT COUNT(*) AS n FROM {self.name}").first()[0])
 
 
-def plan_splits(source, col: str, n: int = 4, null_split: bool = True) -> list[Split]:
+def plan_splits(source, col: str, n: int = 4, null_split: bool = True, balanced: bool = False) -> list[Split]:
+    """Splits that hold every row once; ``balanced`` ones have similar sizes, as those of a text key always do.
+
+    All rows of one key lie in one split, so a split exceeds its share by at most
+    about the rows of the most frequent key.
+    """
     lo, hi = source.bounds(col)
-    splits = split_ranges(lo, hi, n) if lo is not None else []
+    if lo is None:
+        splits = []
+    elif isinstance(lo, str):
+        splits = hashed_splits(source.remainder_counts(col), n) if n > 1 else split_ranges(lo, hi, n)
+    elif balanced and n > 1 and not isinstance(lo, (bytes, bytearray, bool)):
+        splits = quantile_splits(source.quantiles(col, n))
+    else:
+        splits = split_ranges(lo, hi, n)
     if null_split:
         splits.append(Split(len(splits), None, None))
     return splits
@@ -136,6 +201,12 @@ def split_scan(source, col: str, n: int = 4, null_split: bool = True) -> DataFra
     return source.read(plan_splits(source, col, n, null_split), col)
 
 
+def split_sizes(df: DataFrame, splits: list[Split], col: str) -> DataFrame:
+    """Per split that holds rows: part_no, n_rows and n_keys, its distinct keys with null as one."""
+    keys = TableSource(df.select(q(col))).read(splits, col, tag="part_no").groupBy("part_no", q(col)).count()
+    return keys.groupBy("part_no").agg(F.sum("count").alias("n_rows"), F.count(F.lit(1)).alias("n_keys"))
+
+
 def split_range_report(source, col: str, n: int = 4) -> DataFrame:
     """One row per key range: split_no, lower_bound, upper_bound, n_rows (0 when empty)."""
     spark = source.spark
