@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import zero_dates_to_null as convert_zero_dates
+from strata.plans import differences
 from strata.plans.history import VersionHistory
 from strata.plans.imports import import_snapshot
 from strata.queries.common import read_table
@@ -36,6 +37,12 @@ def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def transfer_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts by which the source table as it is now and the copy of an earlier import differ."""
+    return differences.transfer_differences(read_table(spark, data_dir, "user_accounts_next"),
+                                            read_table(spark, data_dir, "user_accounts"), "user_id")
+
+
 def import_key_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot delete_keys into a staging directory in 4 ranges of user_id plus the null keys."""
     run = Run(spark)
@@ -132,3 +139,15 @@ SELECT *, 1 AS from_snapshot, CAST(NULL AS INTEGER) AS to_snapshot FROM kept
 UNION ALL SELECT *, 1, 1 FROM (SELECT * FROM a EXCEPT SELECT * FROM kept)
 UNION ALL SELECT *, 2, NULL FROM (SELECT * FROM b EXCEPT SELECT * FROM kept)
 """
+
+COMPARED = ("user_name", "user_age", "user_marital_status", "user_city", "signup_date", "last_login", "credit_limit",
+            "visits", "is_active")
+TRANSFER_DIFFERENCES_SQL = f"""
+WITH d AS (
+  SELECT coalesce(s.user_id, c.user_id) AS user_id,
+         CASE WHEN c.user_id IS NULL THEN 'missing' WHEN s.user_id IS NULL THEN 'extra' ELSE 'changed' END AS difference,
+         concat_ws(',', {", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM c.{c} THEN '{c}' END" for c in COMPARED)}) AS names
+  FROM user_accounts_next s FULL JOIN user_accounts c ON s.user_id = c.user_id)
+SELECT user_id, difference, CASE WHEN difference = 'changed' THEN names END AS changed_columns
+FROM d WHERE difference <> 'changed' OR names <> ''
+"""
