@@ -8,7 +8,7 @@ nearly alike thus exchange little more than the sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,17 +20,18 @@ from strata.runs import work_root
 RANGE_BITS = (16, 7)
 
 
-def range_sums(rows: DataFrame, key: str, bits: int) -> DataFrame:
-    """Per range of 2^bits keys: its number, its rows and a checksum that their order does not change."""
+def row_sums(rows: DataFrame, groups: list[Column]) -> DataFrame:
+    """Per group: n, its rows, and a checksum that their order does not change."""
     columns = [F.col(q(c)) for c in rows.columns]
     nulls = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in columns])
-    return rows.groupBy(F.shiftright(q(key), bits).alias("range")).agg(
+    return rows.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*columns, nulls).cast("decimal(38,0)")).alias("checksum"))
 
 
 def differing_ranges(source: DataFrame, copy: DataFrame, key: str, bits: int) -> DataFrame:
     """The ranges whose sums differ, or that only one side has."""
-    both = range_sums(source, key, bits).unionAll(range_sums(copy, key, bits))
+    ranges = [F.shiftright(q(key), bits).alias("range")]
+    both = row_sums(source, ranges).unionAll(row_sums(copy, ranges))
     return both.groupBy("range").agg(F.count(F.lit(1)).alias("sides"), F.min("n") != F.max("n"),
                                      F.min("checksum") != F.max("checksum")) \
         .toDF("range", "sides", "n_differs", "checksum_differs") \

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import zero_dates_to_null as convert_zero_dates
-from strata.plans import differences
-from strata.plans.history import VersionHistory
+from strata.plans import differences, switch
+from strata.plans.history import VersionHistory, common_columns, shaped
 from strata.plans.imports import import_snapshot
-from strata.queries.common import read_table
+from strata.queries.common import PARTITION_COLS, read_table
 from strata.runs import Run
 from strata.sources.split_scan import TableSource, plan_splits, split_range_report, split_sizes
+from strata.sources.tables import replace_table
 
 
 def import_table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,16 @@ def transfer_differences(spark: SparkSession, data_dir: str) -> DataFrame:
                                             read_table(spark, data_dir, "user_accounts"), "user_id")
 
 
+def refresh_changed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a table of accounts up to the next snapshot: rows before and after and the outcome per partition."""
+    run = Run(spark)
+    now, then = (read_table(spark, data_dir, n) for n in ("user_accounts_next", "user_accounts"))
+    shared = common_columns(then, now)
+    order = [*[c for c in shared.names if c not in PARTITION_COLS], *PARTITION_COLS]
+    replace_table(spark, run.table("accounts"), shaped(then, shared).select(order), PARTITION_COLS)
+    return switch.refresh_changed_partitions(spark, run.table("accounts"), shaped(now, shared))
+
+
 def import_key_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot delete_keys into a staging directory in 4 ranges of user_id plus the null keys."""
     run = Run(spark)
@@ -151,3 +162,16 @@ WITH d AS (
 SELECT user_id, difference, CASE WHEN difference = 'changed' THEN names END AS changed_columns
 FROM d WHERE difference <> 'changed' OR names <> ''
 """
+
+_SHARED = f"user_id, {', '.join(COMPARED)}".replace("credit_limit", "CAST(credit_limit AS DECIMAL(14, 2)) AS credit_limit")
+REFRESH_CHANGED_PARTITIONS_SQL = f"""
+WITH a AS (SELECT {_SHARED} FROM user_accounts), b AS (SELECT {_SHARED} FROM user_accounts_next),
+r AS (SELECT user_age, user_marital_status, 1 AS a, 0 AS b, 0 AS d FROM a
+      UNION ALL SELECT user_age, user_marital_status, 0, 1, 0 FROM b
+      UNION ALL SELECT user_age, user_marital_status, 0, 0, 1 FROM (SELECT * FROM a EXCEPT ALL SELECT * FROM b)
+      UNION ALL SELECT user_age, user_marital_status, 0, 0, 1 FROM (SELECT * FROM b EXCEPT ALL SELECT * FROM a))
+SELECT user_age, user_marital_status, CAST(sum(a) AS BIGINT) AS rows_before, CAST(sum(b) AS BIGINT) AS rows_after,
+       CASE WHEN sum(a) = 0 THEN 'added' WHEN sum(b) = 0 THEN 'removed' WHEN sum(d) = 0 THEN 'same'
+            ELSE 'replaced' END AS outcome
+FROM r GROUP BY ALL
+"""

@@ -39,6 +39,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    p, fs = _hadoop_path(spark, path)
+    fs.mkdirs(p)
+    return path
+
+
 def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """Paths of the files directly in a folder with this ending; none if there is no such folder."""
     p, fs = _hadoop_path(spark, folder)

@@ -37,6 +37,7 @@ CASES = [
     (importing.import_table_snapshot, importing.IMPORT_TABLE_SNAPSHOT_SQL),
     (importing.import_key_set, importing.IMPORT_KEY_SET_SQL),
     (importing.split_range_scan, importing.SPLIT_RANGE_SCAN_SQL),
+    (importing.refresh_changed_partitions, importing.REFRESH_CHANGED_PARTITIONS_SQL),
     (importing.transfer_differences, importing.TRANSFER_DIFFERENCES_SQL),
     (importing.zero_dates_to_null, importing.ZERO_DATES_TO_NULL_SQL),
     (loading.load_joint_table, loading.LOAD_JOINT_TABLE_SQL),
