@@ -18,19 +18,13 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.operators.partitions import q, select_tuples
 from strata.operators.schema import align_null_fill
 from strata.plans.differences import row_sums
 from strata.runs import make_folder, path_exists
-from strata.sources.tables import partition_columns, rebalanced, sql_literal, table_partitions
-
-
-def _stored(spark: SparkSession, table: str) -> tuple[str, str]:
-    """Location and file format of a table."""
-    said = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
-    return said["Location"].rstrip("/"), said["Provider"]
+from strata.sources.tables import (VERSIONS, partition_columns, rebalanced, set_partition_folder, table_location,
+                                   table_partitions)
 
 
 def switch_partitions(spark: SparkSession, table: str, rows: DataFrame, named: list[tuple]) -> None:
@@ -42,8 +36,8 @@ def switch_partitions(spark: SparkSession, table: str, rows: DataFrame, named: l
     if not named:
         return
     parts, schema = partition_columns(spark, table), spark.table(table).schema
-    location, fmt = _stored(spark, table)
-    version = f"{location}/_versions/{uuid.uuid4().hex}"
+    fmt = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}["Provider"]
+    version = f"{table_location(spark, table)}/{VERSIONS}/{uuid.uuid4().hex}"
     wanted = select_tuples(align_null_fill(rows, schema), named, parts)
     rebalanced(wanted, parts).write.format(fmt).partitionBy(*parts).save(f"{version}/rows")
     text = lambda r: tuple(None if v is None else str(v) for v in r)
@@ -59,10 +53,7 @@ def switch_partitions(spark: SparkSession, table: str, rows: DataFrame, named: l
         if key not in folders and key not in present:
             continue
         folder = folders.get(key) or make_folder(spark, f"{version}/empty/{i}")
-        spec = ", ".join(f"{q(p)} = {sql_literal(v, schema[p].dataType)}" for p, v in zip(parts, key, strict=True))
-        at = sql_literal(folder, T.StringType())
-        spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION {at}" if key in present else
-                  f"ALTER TABLE {table} ADD PARTITION ({spec}) LOCATION {at}")
+        set_partition_folder(spark, table, parts, key, folder, add=key not in present)
     spark.catalog.refreshTable(table.replace("`", ""))
 
 

@@ -9,13 +9,15 @@ rows, never the whole table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.partitions import q
+from strata.operators.partitions import distinct_tuples, q, select_tuples, semi_join_tuples
 from strata.operators.schema import align_null_fill
-from strata.runs import clear_leftovers
+from strata.runs import clear_leftovers, make_folder, path_exists
 
 
 def split_name(table: str) -> tuple[str | None, str]:
@@ -124,15 +126,46 @@ def sql_literal(value, dt: T.DataType) -> str:
     return str(value)
 
 
+# Folder inside a table's location that holds partitions switched to new files.
+VERSIONS = "_versions"
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    said = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    return said["Location"].rstrip("/")
+
+
+def set_partition_folder(spark: SparkSession, table: str, cols: list[str], key: tuple, folder: str,
+                         add: bool = False) -> None:
+    """Let the catalog find a partition's files in ``folder``; ``add`` registers a new partition."""
+    schema = spark.table(table).schema
+    spec = ", ".join(f"{q(c)} = {sql_literal(v, schema[c].dataType)}" for c, v in zip(cols, key, strict=True))
+    at = sql_literal(folder, T.StringType())
+    spark.sql(f"ALTER TABLE {table} ADD PARTITION ({spec}) LOCATION {at}" if add else
+              f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION {at}")
+
+
 def drop_partitions(spark: SparkSession, table: str, rows, cols: list[str]) -> None:
     """Drop the given partitions with their files; absent ones are ignored.
 
     Null values name the default partition. The tuples come from a bounded,
     already-collected set (the partitions a delete emptied).
+
+    In a table whose partitions were switched to other folders, they stay with an
+    empty folder instead: the files of their first folder would come back with
+    the next append.
     """
     rows = [tuple(r) for r in rows]
     if not rows:
         return
+    versions = f"{table_location(spark, table)}/{VERSIONS}"
+    if path_exists(spark, versions):
+        held = {tuple(r) for r in select_tuples(table_partitions(spark, table), rows, cols)
+                .select(*[F.col(q(c)).cast("string") for c in cols]).collect()}
+        for i, key in enumerate(sorted(held, key=str)):
+            set_partition_folder(spark, table, cols, key, make_folder(spark, f"{versions}/{uuid.uuid4().hex}/{i}"))
+        spark.catalog.refreshTable(table.replace("`", ""))
+        return
     schema = spark.table(table).schema
     types = [schema[c].dataType for c in cols]
     specs = [
@@ -159,13 +192,10 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, named:
     receives no rows is dropped with its files. Rows outside the named
     partitions are refused before anything is written.
     """
-    from strata.operators.partitions import distinct_tuples, tuples_predicate
-
     parts = partition_columns(spark, table)
-    schema = spark.table(table).schema
-    types = [schema[c].dataType for c in parts]
-    aligned = align_null_fill(rows, schema)
-    if aligned.where(~tuples_predicate(named, parts, types)).limit(1).count():
+    aligned = align_null_fill(rows, spark.table(table).schema)
+    present = distinct_tuples(aligned, parts)
+    if not semi_join_tuples(present, select_tuples(present, named, parts), parts, "left_anti").isEmpty():
         raise ValueError("replacement rows lie outside the named partitions")
     aligned.write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)

@@ -3,6 +3,8 @@
 import pytest
 
 from strata.plans import switch
+from strata.plans.compact import compact_partitions
+from strata.plans.delete import delete_by_keys
 from strata.runs import Run
 from strata.sources.tables import append_rows, replace_external_table, replace_table
 
@@ -35,6 +37,14 @@ def test_only_changed_partitions_are_replaced(spark, external):
     assert content(spark, table) == sorted([*NEW, (8, 50, "gone"), (9, 30, "x y")], key=str)
 
 
+def test_partitions_replaced_by_no_rows(spark):
+    run = Run(spark)
+    table, old = run.table("t"), spark.createDataFrame(OLD, SCHEMA)
+    replace_table(spark, table, old, ["age", "city"])
+    switch.switch_partitions(spark, table, old.limit(0), [(30, "x y"), (None, "é/="), (99, "absent")])
+    assert content(spark, table) == sorted(OLD[3:], key=str)
+
+
 def test_a_stop_leaves_every_partition_whole(spark, monkeypatch):
     run = Run(spark)
     table, new = run.table("t"), spark.createDataFrame(NEW, SCHEMA)
@@ -52,3 +62,18 @@ def test_a_stop_leaves_every_partition_whole(spark, monkeypatch):
         assert [r for r in found if r[1] == age] in [[r for r in rows if r[1] == age] for rows in (OLD, NEW)]
     switch.refresh_changed_partitions(spark, table, new)
     assert content(spark, table) == sorted(NEW, key=str)
+
+
+def test_deleted_rows_of_a_switched_partition_stay_away(spark):
+    """The delete empties a partition whose first folder still holds the rows of an older snapshot."""
+    run = Run(spark)
+    table, new = run.table("t"), spark.createDataFrame(NEW, SCHEMA)
+    replace_table(spark, table, spark.createDataFrame(OLD, SCHEMA), ["age", "city"])
+    switch.refresh_changed_partitions(spark, table, new)
+    keys = spark.createDataFrame([(1, 2, 30, "x y"), (1, 7, 60, "it's new")], "batch_id int, " + SCHEMA)
+    delete_by_keys(spark, table, keys, ["id"], run=run)
+    append_rows(spark, table, spark.createDataFrame([(9, 30, "x y"), (9, 60, "it's new")], SCHEMA))
+    append_rows(spark, table, spark.createDataFrame([(10, 30, "x y")], SCHEMA))
+    compact_partitions(spark, table, run)
+    assert content(spark, table) == sorted(
+        [(3, None, "é/="), (6, 40, None), (9, 30, "x y"), (9, 60, "it's new"), (10, 30, "x y")], key=str)
