@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import audit as A
+from strata.plans.audit_layout import lookup_costs, store_by_job
 from strata.plans.audit_runs import run_history
 from strata.queries.common import read_table
 from strata.runs import Run
@@ -39,6 +40,11 @@ def audit_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_history(read_table(spark, data_dir, "job_log"))
 
 
+def audit_quick_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the audit table by job; per job its messages, and the rows that finding them reads."""
+    return lookup_costs(store_by_job(spark, Run(spark).table("audit_by_job"), read_table(spark, data_dir, "job_log")))
+
+
 def _export(spark: SparkSession, data_dir: str, by: str) -> DataFrame:
     run = Run(spark)
     path = run.path("logs", by)

@@ -1,6 +1,7 @@
 """Partitions replaced as a whole. All rows are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import switch
 from strata.plans.compact import compact_partitions
@@ -64,6 +65,29 @@ def test_a_stop_leaves_every_partition_whole(spark, monkeypatch):
     assert content(spark, table) == sorted(NEW, key=str)
 
 
+def test_a_stopped_replacement_computes_its_rows_once(spark, monkeypatch):
+    """Each replaced row is made from the table's own, so computing it again would count it up twice."""
+    run = Run(spark)
+    table = run.table("t")
+    replace_table(spark, table, spark.createDataFrame(OLD, SCHEMA), ["age", "city"])
+    named = [(30, "x y"), (40, None), (50, "gone")]
+    raised = lambda: spark.table(table).where("age IN (30, 40)").withColumn("id", F.col("id") + 10)
+    with pytest.raises(ValueError):
+        switch.replace_partitions(spark, table, raised(), named[1:], run)
+
+    def fail(*args):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as m:
+        m.setattr(switch, "make_folder", fail)
+        with pytest.raises(OSError):
+            switch.replace_partitions(spark, table, raised(), named, run)
+    want = sorted([(11, 30, "x y"), (12, 30, "x y"), (3, None, "é/="), (14, 40, None)], key=str)
+    for _ in range(2):
+        switch.replace_partitions(spark, table, raised(), named, Run(spark, run.name))
+        assert content(spark, table) == want
+
+
 def test_deleted_rows_of_a_switched_partition_stay_away(spark):
     """The delete empties a partition whose first folder still holds the rows of an older snapshot."""
     run = Run(spark)
