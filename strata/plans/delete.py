@@ -137,6 +137,11 @@ def delete_by_keys(spark: SparkSession, table: str, key_sets: DataFrame, keys: l
             audit.flush()
 
 
+def is_rewriting(spark: SparkSession, run: Run, job: str) -> bool:
+    """Whether this job of the run stopped after it began to overwrite partitions."""
+    return json.loads(read_text_file(spark, run.path("delete", job, "_manifest.json")) or "{}").get("phase") == "rewriting"
+
+
 def _stage(spark, table, key_sets, keys, partitions, batch_col, stage, run) -> dict:
     tbl = spark.table(table)
     # Named partitions that exist, from the catalog (no scan), then a pruned scan of them.

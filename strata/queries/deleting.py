@@ -10,11 +10,15 @@ from strata.operators.ordering import sorted_preview as preview
 from strata.operators.partitions import affected_partitions as partition_tuples_per_set
 from strata.operators.partitions import distinct_tuples, partition_filter as select_named, semi_join_tuples
 from strata.plans import delete as D
+from strata.plans.undo import delete_keeping_removed, undo_key_set
 from strata.queries.common import (JOINT_KEY, JOINT_TABLE_SQL, PARTITION_COLS, REMOVED_BY_BATCH_SQL, joint_frame,
                                    joint_table, read_table)
 from strata.runs import Run
 from strata.sources.tables import append_rows
 
+# Key set that was deleted by mistake.
+MISTAKEN_SET = 3
+
 
 def affected_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct partition tuples each key set names, with the key rows naming each."""
@@ -69,6 +73,14 @@ def delete_by_key_sets(spark: SparkSession, data_dir: str) -> DataFrame:
                             run=run, audit=audit, job="delete_from_joint_users", preview_order=["user_id"])
 
 
+def undo_key_set_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete all key sets' rows from the joint table, then take the mistaken key set back."""
+    run = Run(spark)
+    table = joint_table(spark, data_dir, run)
+    delete_keeping_removed(spark, table, read_table(spark, data_dir, "delete_keys"), JOINT_KEY, run)
+    return undo_key_set(spark, table, MISTAKEN_SET, run)
+
+
 def delete_by_user_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the single-source table partitioned by user_age, then delete by user_id within the
     user_age partitions each key set names."""
@@ -133,6 +145,13 @@ SELECT * FROM t WHERE NOT EXISTS (
   SELECT 1 FROM (SELECT DISTINCT batch_id FROM delete_keys) b WHERE {REMOVED_BY_BATCH_SQL})
 """
 
+UNDO_KEY_SET_DELETE_SQL = f"""
+WITH t AS ({JOINT_TABLE_SQL})
+SELECT * FROM t WHERE NOT EXISTS (
+  SELECT 1 FROM (SELECT DISTINCT batch_id FROM delete_keys WHERE batch_id <> {MISTAKEN_SET}) b
+  WHERE {REMOVED_BY_BATCH_SQL})
+"""
+
 DELETE_DRY_RUN_SQL = f"""
 WITH t AS ({JOINT_TABLE_SQL})
 SELECT t.*, (SELECT min(b.batch_id) FROM (SELECT DISTINCT batch_id FROM delete_keys) b

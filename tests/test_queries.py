@@ -19,6 +19,7 @@ CASES = [
     (deleting.anti_join_keys, deleting.ANTI_JOIN_KEYS_SQL),
     (deleting.sorted_preview, deleting.SORTED_PREVIEW_SQL),
     (deleting.delete_by_key_sets, deleting.DELETE_BY_KEY_SETS_SQL),
+    (deleting.undo_key_set_delete, deleting.UNDO_KEY_SET_DELETE_SQL),
     (deleting.erasure_leftovers, deleting.ERASURE_LEFTOVERS_SQL),
     (profiling.merge_user_rows, profiling.MERGE_USER_ROWS_SQL),
     (importing.import_by_any_key_type, importing.IMPORT_BY_ANY_KEY_TYPE_SQL),
