@@ -16,16 +16,33 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder set as ``spark.checkpoint.dir``, or else the warehouse.
+
+    On a cluster, a warehouse on a local path may lie on one machine only; there the setting is required.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        return named.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    local = _hadoop_path(spark, warehouse)[1].getUri().getScheme() == "file"
+    if local and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all machines share; {warehouse} may be local")
+    return warehouse
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for working files: ``spark.checkpoint.dir``, or else one in the warehouse.
 
     The setting itself is read, not the folder Spark derives from it for one
     application, so another process finds the same runs.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_runs"
+    root = shared_folder(spark)
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        root = f"{root}/_runs"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    return root
 
 
 def _hadoop_path(spark: SparkSession, path: str):
