@@ -162,7 +162,8 @@ def _nearest(anchors: DataFrame, tiles: DataFrame, count: int, length: int, k: i
     visiting = _blocks(anchors, length, ANCHORS, k, codes=False).select(
         *[F.col(c.split()[0]).alias(f"a_{c.split()[0]}") for c in BLOCK.split(", ")],
         F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("tile"))
-    found = visiting.join(tiles, "tile").drop("tile").mapInPandas(run, "anchor long, place int, score long, id long")
+    # Both sides grow with the rows, and the anchors' blocks are repeated for each tile: neither may be broadcast.
+    found = visiting.join(tiles.hint("merge"), "tile").drop("tile").mapInPandas(run, "anchor long, place int, score long, id long")
     order = Window.partitionBy("anchor", "place").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
@@ -194,10 +195,10 @@ def mine_hard_negatives(rows: DataFrame, anchor: Column, scale: int = 256, k: in
     positives = saved(_nearest(anchors, tiles, count, length, k))
     scored = positives.groupBy("anchor").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("rank", "score"))), lambda p: p["score"]).alias("positives"))
-    again = anchors.drop("positives").join(scored, F.col("id") == F.col("anchor")).drop("anchor")
+    again = anchors.drop("positives").join(scored.hint("merge"), F.col("id") == F.col("anchor")).drop("anchor")
     negatives = _nearest(again, tiles, count, length, k, share)
     known = positives.select("anchor", (F.col("rank") - 1).alias("place"), F.col("id").alias("positive_id"),
                              F.col("score").alias("positive_score"))
-    return negatives.join(known, ["anchor", "place"]).select(
+    return negatives.join(known.hint("merge"), ["anchor", "place"]).select(
         F.col("anchor").alias("anchor_id"), "positive_id", F.col("rank").cast("int").alias("rank"),
         F.col("id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))

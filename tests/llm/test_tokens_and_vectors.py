@@ -108,6 +108,13 @@ def test_hard_negatives_equal_brute_force(spark):
     assert mine_hard_negatives(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_hard_negatives_broadcast_no_vectors(spark):
+    table = spark.createDataFrame([(i, i % 2, [1.0 * i, 2.0]) for i in range(40)],
+                                  "vec_id long, label int, embedding array<double>")
+    plan = mine_hard_negatives(table, F.col("vec_id") % 10 == 0)._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_intervals_hold_every_score():
     rng = np.random.default_rng(7)
     x = np.rint(rng.normal(size=(500, 100)) * 50)
