@@ -113,7 +113,7 @@ def delete_by_keys(spark: SparkSession, table: str, key_sets: DataFrame, keys: l
             for i in range(0, len(kept), size):
                 group = kept[i:i + size]
                 rows = staged if len(group) == len(kept) else select_tuples(staged, group, partitions)
-                overwrite_partitions(spark, table, rows)
+                overwrite_partitions(spark, table, rows, manifest.get("gathered", False))
                 on_step(f"rewritten:{i // size}")
             on_step("rewritten")
             drop_partitions(spark, table, manifest["emptied"], partitions)
@@ -149,16 +149,20 @@ def _stage(spark, table, key_sets, keys, partitions, batch_col, stage, run) -> d
     named = select_tuples(tbl, present.collect(), partitions)
     matches = removal_matches(named, key_sets, keys, partitions, batch_col).persist()
     touched = [list(r) for r in distinct_tuples(matches, partitions).collect()]
-    kept = []
+    kept, gathered = [], False
     if touched:
         survivors = surviving_rows(select_tuples(tbl, touched, partitions), matches, keys, partitions)
-        survivors.write.mode("overwrite").parquet(run.made(stage))
+        survivors.write.mode("overwrite").option("compression", "zstd").parquet(run.made(stage))
         staged = spark.read.schema(tbl.schema).parquet(stage)
-        kept = [list(r) for r in distinct_tuples(staged, partitions).collect()]
+        files = staged.groupBy(*[q(p) for p in partitions]).agg(F.countDistinct("_metadata.file_path")).collect()
+        kept = [list(r)[:-1] for r in files]
+        # A table's files hold one partition each. Survivors that were not shuffled lie like them, and each
+        # partition's are in few staged files; else the overwrite has to bring them together.
+        gathered = sum(r[-1] for r in files) <= 2 * (len(kept) + len(staged.inputFiles()))
     matches.unpersist()
     kept_set = {tuple(r) for r in kept}
     emptied = [r for r in touched if tuple(r) not in kept_set]
-    return {"touched": touched, "kept": kept, "emptied": emptied, "phase": "staged"}
+    return {"touched": touched, "kept": kept, "emptied": emptied, "gathered": gathered, "phase": "staged"}
 
 
 # Reports that evaluate the rule without changing anything. They take the table as a DataFrame.

@@ -101,9 +101,12 @@ def append_rows(spark: SparkSession, table: str, df: DataFrame) -> None:
     rebalanced(aligned, partition_columns(spark, table)).write.insertInto(table)
 
 
-def overwrite_partitions(spark: SparkSession, table: str, df: DataFrame) -> None:
+def overwrite_partitions(spark: SparkSession, table: str, df: DataFrame, gathered: bool = False) -> None:
     """Replace the partitions that ``df``'s rows fall in; all others stay as they are.
 
+    ``gathered`` rows are written as they lie, without a shuffle: few of the files that they are read from hold
+    rows of one partition.
+
     The table itself must ask for this (as those created here do): on any other
     table the same write would replace every partition.
     """
@@ -111,7 +114,8 @@ def overwrite_partitions(spark: SparkSession, table: str, df: DataFrame) -> None
     if not stored or "partitionoverwritemode=dynamic" not in stored["data_type"].lower():
         raise ValueError(f"{table} lacks the option partitionOverwriteMode=dynamic")
     aligned = align_null_fill(df, spark.table(table).schema)
-    rebalanced(aligned, partition_columns(spark, table)).write.insertInto(table, overwrite=True)
+    rows = aligned if gathered else rebalanced(aligned, partition_columns(spark, table))
+    rows.write.insertInto(table, overwrite=True)
 
 
 def sql_literal(value, dt: T.DataType) -> str:

@@ -168,3 +168,39 @@ def test_external_tables_are_refused(spark):
     with pytest.raises(ValueError):
         delete_by_keys(spark, table, key_set(spark, [(1, 30, 0)]), ["user_id"], PARTS, run=run)
     assert spark.table(table).count() == 1
+
+
+def shuffled_writes(monkeypatch):
+    """Counts the writes that bring each partition's rows together first."""
+    from strata.sources import tables
+
+    seen, original = [], tables.rebalanced
+    monkeypatch.setattr(tables, "rebalanced", lambda df, parts: seen.append(parts) or original(df, parts))
+    return seen
+
+
+@pytest.mark.parametrize("size", [None, 1])
+def test_partitions_in_few_files_are_rewritten_without_a_shuffle(spark, monkeypatch, size):
+    run, table = build(spark)
+    seen = shuffled_writes(monkeypatch)
+    out = delete_by_keys(spark, table, key_set(spark, K), ["user_id"], PARTS, run=run, partitions_per_commit=size)
+    assert ids(out) == [(2, 30, 1), (2, 50, 1), (6, 60, 1), (None, 30, 0)] and seen == []
+
+
+def test_scattered_survivors_are_brought_together(spark, monkeypatch):
+    run = Run(spark)
+    rows = spark.range(2000).selectExpr("int(id) AS user_id", "int(id % 20) AS user_age", "0 AS user_marital_status")
+    table = run.table("scattered")
+    load_frames(spark, [rows], table, "user_age int, user_marital_status int")
+    keys = key_set(spark, [(i, i, 0) for i in range(20)])
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+               "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    seen = shuffled_writes(monkeypatch)
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        out = delete_by_keys(spark, table, keys, ["user_id"], PARTS, run=run)
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
+    assert out.count() == 1980 and len(seen) == 1
