@@ -42,11 +42,15 @@ from strata.operators.partitions import (distinct_tuples, match_on, partition_fi
                                          semi_join_tuples)
 from strata.operators.profile import row_checksum
 from strata.plans.audit import AuditLog
-from strata.runs import Run, read_text_file, write_text_file
+from strata.runs import Run, read_text_file, session_with, write_text_file
 from strata.sources.tables import drop_partitions, overwrite_partitions, partition_columns, table_partitions
 
 log = logging.getLogger("strata.delete")
 
+# Bytes of a block of staged survivors. A task that writes partitions sorts all rows it has read, and a block takes
+# many times its size in memory. Tasks read about two blocks, so that they sort them without spilling.
+STAGED_BLOCK = 16 * 1024 * 1024
+
 
 def _check_managed(spark: SparkSession, table: str) -> None:
     """Dropping a partition of an external table leaves its files behind, and the deleted
@@ -110,11 +114,14 @@ def delete_by_keys(spark: SparkSession, table: str, key_sets: DataFrame, keys: l
             write_text_file(spark, manifest_path, json.dumps(manifest, default=str))
             kept = manifest["kept"]
             size = partitions_per_commit or max(len(kept), 1)
-            staged = spark.read.schema(spark.table(table).schema).parquet(stage)
+            gathered = manifest.get("gathered", False)
+            small = {"spark.sql.files.maxPartitionBytes": str(2 * STAGED_BLOCK)}
+            reader = session_with(spark, small) if gathered else spark
+            staged = reader.read.schema(spark.table(table).schema).parquet(stage)
             for i in range(0, len(kept), size):
                 group = kept[i:i + size]
                 rows = staged if len(group) == len(kept) else select_tuples(staged, group, partitions)
-                overwrite_partitions(spark, table, rows, manifest.get("gathered", False))
+                overwrite_partitions(spark, table, rows, gathered)
                 on_step(f"rewritten:{i // size}")
             on_step("rewritten")
             drop_partitions(spark, table, manifest["emptied"], partitions)
@@ -155,7 +162,8 @@ def _stage(spark, table, key_sets, keys, partitions, batch_col, stage, run) -> d
     if touched:
         for i, (part, removed, hint) in enumerate(parts):
             survivors = surviving_rows(select_tuples(tbl, part, partitions), removed, keys, partitions, hint)
-            survivors.write.mode("append" if i else "overwrite").option("compression", "zstd").parquet(run.made(stage))
+            survivors.write.mode("append" if i else "overwrite").option("compression", "zstd") \
+                .option("parquet.block.size", STAGED_BLOCK).parquet(run.made(stage))
         staged = spark.read.schema(tbl.schema).parquet(stage)
         files = staged.groupBy(*[q(p) for p in partitions]).agg(F.countDistinct("_metadata.file_path")).collect()
         kept = [list(r)[:-1] for r in files]

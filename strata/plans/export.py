@@ -181,7 +181,7 @@ def export_dir(spark: SparkSession, paths: list[str], target, run: Run | None =
             raise RuntimeError(f"{target.name} holds {current} rows, expected {before} to {before + n}; "
                                "another writer changed it since the earlier attempt")
         if not known:
-            copies_held(target.read(), rows).write.mode("overwrite").parquet(held_path)
+            copies_held(target.read(), rows).write.mode("overwrite").option("compression", "zstd").parquet(held_path)
             write_text_file(spark, ledger_path, json.dumps(staged | {"before": before}))
         if audit:
             audit.write(job, f"Exporting {n} rows from {paths[0]} to {target.name}", root=root)
@@ -191,7 +191,7 @@ def export_dir(spark: SparkSession, paths: list[str], target, run: Run | None =
             # Staged apart from the target, which no append may read from.
             rest = run.made(run.path("export", f"{job}_rest"))
             missing_rows(rows, copies_held(target.read(), rows), spark.read.parquet(held_path)) \
-                .write.mode("overwrite").parquet(rest)
+                .write.mode("overwrite").option("compression", "zstd").parquet(rest)
             target.append(spark.read.parquet(rest))
         on_step("appended")
         after = target.count()

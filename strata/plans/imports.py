@@ -33,7 +33,7 @@ def import_snapshot(spark: SparkSession, source, path: str, split_col: str, n_sp
             df = zero_dates_to_null(df, list(zero_date_columns))
         if run is not None:
             run.made(path)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
         out = spark.read.parquet(path)
         if audit:
             audit.write(job, f"Imported {out.count()} rows of {source.name}", root=root)

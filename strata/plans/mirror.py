@@ -58,7 +58,7 @@ def refresh_and_mirror(spark: SparkSession, extracts: list[ImportSpec], key_sets
         if not progress.finished("stage_accounts"):
             audit.write(root, "Stage 5 started with 1 job", root=root)
             rows = rows_to_mirror(spark.table(table), target.read(), accounts, key, columns)
-            rows.write.mode("overwrite").parquet(run.made(staged))
+            rows.write.mode("overwrite").option("compression", "zstd").parquet(run.made(staged))
             audit.write("stage_accounts", f"Staged the accounts that {target.name} lacks in {staged}", root=root)
             progress.mark("stage_accounts")
         on_step("stage:stage_accounts")

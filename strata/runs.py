@@ -51,6 +51,16 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session with the settings and current database of ``spark``, but for these; ``spark`` itself keeps its own."""
+    other = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if spark.conf.isModifiable(name):
+            other.conf.set(name, value)
+    other.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    return other
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _hadoop_path(spark, path)
     return bool(fs.exists(p))

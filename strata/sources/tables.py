@@ -116,6 +116,7 @@ def overwrite_partitions(spark: SparkSession, table: str, df: DataFrame, gathere
     aligned = align_null_fill(df, spark.table(table).schema)
     rows = aligned if gathered else rebalanced(aligned, partition_columns(spark, table))
     rows.write.insertInto(table, overwrite=True)
+    spark.catalog.refreshTable(table.replace("`", ""))  # the rows may come from another session
 
 
 def sql_literal(value, dt: T.DataType) -> str:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import keys as key_rules
+from strata.plans import delete
 from strata.plans.delete import delete_by_keys, dry_run, impact_report, sequential_report
 from strata.plans.load import load_frames
 from strata.runs import Run
@@ -228,3 +229,25 @@ def test_many_removed_keys_shuffle_no_survivors(spark, monkeypatch, most, hints)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert sorted(r.user_id for r in out.collect()) == [i for i in range(500) if i not in removed]
     assert [o.get("hint") for o in seen if o.get("how") == "left_anti"] == hints
+
+
+def test_tasks_rewrite_few_rows_at_a_time(spark, monkeypatch):
+    """A task that writes partitions sorts what it has read, so it must not read a whole staged file."""
+    run = Run(spark)
+    rows = spark.range(0, 200_000, 1, 1).selectExpr("int(id) AS user_id", "uuid() AS note", "int(id div 50000) AS user_age",
+                                                    "0 AS user_marital_status")
+    table = run.table("long_partitions")
+    load_frames(spark, [rows], table, "user_age int, user_marital_status int")
+    keys = key_set(spark, [(i * 50_000, i, 0) for i in range(4)])
+    monkeypatch.setattr(delete, "STAGED_BLOCK", 100_000, raising=False)
+    seen, original = [], delete.overwrite_partitions
+
+    def overwrite(spark, table, df, gathered=False):
+        seen.extend(r[1] for r in df.groupBy(F.spark_partition_id()).count().collect())
+        original(spark, table, df, gathered)
+
+    monkeypatch.setattr(delete, "overwrite_partitions", overwrite)
+    before = dict(spark.conf.getAll)
+    out = delete_by_keys(spark, table, keys, ["user_id"], PARTS, run=run)
+    assert out.count() == sum(seen) == 199_996 and max(seen) < 20_000
+    assert spark.conf.getAll == before
